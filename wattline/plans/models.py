@@ -18,10 +18,10 @@ from wattline.functions.formulas import CHILLER_COP, DATA_CENTER_RATES, data_cen
 from wattline.functions.times import floor_hour
 from wattline.operators.regression import cross_validate_ols, dot, fit_ols
 from wattline.operators.resample import dense_hours
-from wattline.plans.site_hourly import DEFAULT_CUTOFF, interpolated_power
+from wattline.plans.price_archive import prepare_price_archive
+from wattline.plans.site_hourly import DEFAULT_CUTOFF, current_before, interpolated_power, site_hourly_from_current
 from wattline.plans.weather_hourly import prepare_weather_hourly
 from wattline.sources import operations as ops
-from wattline.sources.meters import current_readings
 from wattline.sources.models import models_by_day
 from wattline.sources.tables import LOAD_MODELS, METER_READINGS, OPERATIONS_LOG, SITES, read_table
 
@@ -60,8 +60,7 @@ def _subsystem_of_meter(meter_col):
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_readings(read_table(spark, base_dir, METER_READINGS)).where(
-        F.col("ts") < F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz"))
+    return current_before(read_table(spark, base_dir, METER_READINGS), DEFAULT_CUTOFF)
 
 
 def subsystem_energy_hourly(current: DataFrame, meters_filter=None) -> DataFrame:
@@ -96,11 +95,11 @@ def chiller_power_factor(current: DataFrame, hours: DataFrame) -> DataFrame:
             .select("site_code", "ts", F.coalesce("pf", "pf_mean").alias("pf")))
 
 
-def site_heat_index(spark: SparkSession, base_dir: str) -> DataFrame:
+def site_heat_index(sites: DataFrame, weather: DataFrame) -> DataFrame:
     """Hourly heat index of each site's weather station (site_code, ts, heat_index)."""
-    stations = read_table(spark, base_dir, SITES).select("site_code", "station_id")
-    weather = prepare_weather_hourly(spark, base_dir).select("station_id", "ts", "heat_index")
-    return stations.join(weather, "station_id").select("site_code", "ts", "heat_index")
+    stations = sites.select("site_code", "station_id")
+    return (stations.join(weather.select("station_id", "ts", "heat_index"), "station_id")
+            .select("site_code", "ts", "heat_index"))
 
 
 class SubsystemInputs:
@@ -110,10 +109,17 @@ class SubsystemInputs:
         self.current = _current(spark, base_dir)
         self.energy = subsystem_energy_hourly(self.current)
         self.drivers = ops.latest_entries(read_table(spark, base_dir, OPERATIONS_LOG))
-        self.heat = site_heat_index(spark, base_dir)
+        self.sites = read_table(spark, base_dir, SITES)
+        self.weather = prepare_weather_hourly(spark, base_dir)
+        self.prices = prepare_price_archive(spark, base_dir)
+        self.heat = site_heat_index(self.sites, self.weather)
         chiller_hours = self.energy.where(F.col("subsystem") == "chiller")
         self.chiller_pf = chiller_power_factor(self.current, chiller_hours)
 
+    def site_hourly(self) -> DataFrame:
+        """The hourly site table built from this run's current readings."""
+        return site_hourly_from_current(self.current, self.prices, self.weather, self.sites)
+
     def chiller_features(self) -> DataFrame:
         """Chiller rows: kwh, pf, delta, count and ``target = kwh * pf * COP``."""
         hours = self.energy.where(F.col("subsystem") == "chiller").select("site_code", "ts", "kwh")

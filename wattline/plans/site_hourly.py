@@ -89,17 +89,28 @@ def attach_prices_weather(hourly: DataFrame, prices: DataFrame, weather: DataFra
             .select(*SITE_HOURLY_COLUMNS))
 
 
-def site_hourly_from_tables(raw: DataFrame, prices: DataFrame, weather: DataFrame, sites: DataFrame,
-                            cutoff: str | dt.datetime | None = DEFAULT_CUTOFF) -> DataFrame:
-    """The hourly site table from already loaded inputs."""
+def current_before(raw: DataFrame, cutoff: str | dt.datetime | None = DEFAULT_CUTOFF) -> DataFrame:
+    """Current readings with times before ``cutoff`` (all when None)."""
     current = current_readings(raw)
     if cutoff is not None:
         current = current.where(F.col("ts") < F.lit(str(cutoff)).cast("timestamp_ntz"))
+    return current
+
+
+def site_hourly_from_current(current: DataFrame, prices: DataFrame, weather: DataFrame,
+                             sites: DataFrame) -> DataFrame:
+    """The hourly site table from current readings and prepared dimensions."""
     power = interpolated_power(current)
     hourly = hourly_energy(power, current)
     return attach_prices_weather(hourly, prices, weather, sites)
 
 
+def site_hourly_from_tables(raw: DataFrame, prices: DataFrame, weather: DataFrame, sites: DataFrame,
+                            cutoff: str | dt.datetime | None = DEFAULT_CUTOFF) -> DataFrame:
+    """The hourly site table from already loaded inputs."""
+    return site_hourly_from_current(current_before(raw, cutoff), prices, weather, sites)
+
+
 def prepare_site_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Priced, weather-joined hourly energy of every site."""
     return site_hourly_from_tables(
