@@ -66,7 +66,9 @@ def bounds(ts: Column, price: Column, heat_index: Column) -> dict[str, tuple[Col
                   | ((band == "off_peak") & (price < STANDBY_OFF_PEAK_BELOW)))
     out["standby_power_down"] = (F.when(standby_on, 1.0).otherwise(0.0), F.lit(1.0))
     out["set_point"] = (chiller_set_point(heat_index).cast("double"), F.lit(float(SET_POINT_UPPER)))
-    chillers = F.least(F.greatest(chiller_count(heat_index), F.lit(CHILLERS_MIN)), F.lit(CHILLERS_MAX))
+    count = chiller_count(heat_index)
+    # greatest/least skip nulls, so guard the clamp to keep a missing heat index missing
+    chillers = F.when(count.isNotNull(), F.least(F.greatest(count, F.lit(CHILLERS_MIN)), F.lit(CHILLERS_MAX)))
     out["num_active_chiller"] = (chillers.cast("double"), F.lit(float(CHILLERS_MAX)))
     return out
 
