@@ -28,18 +28,18 @@ def parse_reading_time(c) -> Column:
     """Parse ``d/m/yy H:M`` text to ``timestamp_ntz``; anything else is null.
 
     The year is 2000 + yy.  Impossible dates (31/04), hour 24 and other
-    layouts give null rather than an error.
+    layouts give null rather than an error.  The layout check enters as a
+    null-or-zero minute offset rather than a ``CASE``, which keeps the
+    whole expression in generated code.
     """
     text = strip_ws(c)
+    parts = F.split(text, "[/ :]", 5)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, READING_TIME_PATTERN, i)
+        return F.get(parts, i).try_cast("int")
 
-    matched = text.rlike(READING_TIME_PATTERN)
-    ts = F.try_make_timestamp_ntz(
-        F.lit(2000) + part(3).cast("int"), part(2).cast("int"), part(1).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), F.lit(0))
-    return F.when(matched, ts)
+    layout_ok = F.when(text.rlike(READING_TIME_PATTERN), F.lit(0))
+    return F.try_make_timestamp_ntz(F.lit(2000) + part(2), part(1), part(0), part(3), part(4) + layout_ok, F.lit(0))
 
 
 def is_unpadded(c) -> Column:

@@ -22,20 +22,17 @@ def resample_hourly(current: DataFrame, catalog=ch.UNIT_CATALOG) -> DataFrame:
 
     Channels whose unit is additive (kWh, m3 - not m3/h) sum the hour's
     non-null values (0 for an empty or all-null hour); others take the mean
-    of non-null values (null when none).  The hourly aggregate combines
-    map-side, so a site with a third of all rows still shuffles one row per
-    channel and hour.
+    of non-null values (null when none).  One map-side-combined aggregate
+    per (site, channel, hour) feeds both the grid extents and the values, so
+    a site with a third of all rows still shuffles one row per channel-hour;
+    the unit rule is a function of the channel name, evaluated on the grid.
     """
-    keyed = current.withColumns({
-        "hour": floor_hour("ts"),
-        "additive": F.coalesce(ch.channel_unit("channel", catalog).isin(*ch.ADDITIVE_UNITS), F.lit(False)),
-    })
-    hourly = keyed.groupBy("site_code", "channel", "hour").agg(
-        F.sum("value").alias("s"), F.avg("value").alias("m"), F.first("additive").alias("additive"))
-    grid = dense_hours(current, ["site_code", "channel"])
-    kinds = keyed.select("site_code", "channel", "additive").distinct()
-    out = (grid.join(kinds, ["site_code", "channel"], "left")
-           .join(hourly.drop("additive").withColumnRenamed("hour", "ts"), ["site_code", "channel", "ts"], "left"))
+    hourly = current.groupBy("site_code", "channel", floor_hour("ts").alias("ts")).agg(
+        F.sum("value").alias("s"), F.avg("value").alias("m"))
+    ext = hourly.groupBy("site_code", "channel").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    grid = ext.select("site_code", "channel", F.explode(hour_grid("lo", "hi")).alias("ts"))
+    additive = F.coalesce(ch.channel_unit("channel", catalog).isin(*ch.ADDITIVE_UNITS), F.lit(False))
+    out = grid.join(hourly, ["site_code", "channel", "ts"], "left").withColumn("additive", additive)
     return out.select("site_code", "channel", "ts",
                       F.when(F.col("additive"), F.coalesce("s", F.lit(0.0))).otherwise(F.col("m")).alias("value"),
                       "additive")

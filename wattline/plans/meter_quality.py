@@ -15,6 +15,7 @@ from wattline.operators import cleaning, profile, totals
 from wattline.operators.ordered import interpolate_linear
 from wattline.operators.resample import resample_hourly as resample_channels
 from wattline.plans.site_hourly import channel_grid
+from wattline.session import materialize
 from wattline.sources import meters
 from wattline.sources.tables import METER_READINGS, read_table
 
@@ -29,6 +30,15 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return meters.current_readings(_raw(spark, base_dir))
 
 
+def _current_shared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current readings checkpointed for plans that read them more than once.
+
+    A plan that joins two aggregates of the same current table would
+    otherwise recompute the whole merge for each branch.
+    """
+    return materialize(_current(spark, base_dir))
+
+
 # -- landing -----------------------------------------------------------------
 
 def upsert_latest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,12 +91,12 @@ def site_date_extent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resample_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly channels: sums for energy and volume, means for the rest."""
-    return resample_channels(_current(spark, base_dir))
+    return resample_channels(_current_shared(spark, base_dir))
 
 
 def interpolate_channel_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every channel on every position of its site, gaps filled by position."""
-    current = _current(spark, base_dir)
+    current = _current_shared(spark, base_dir)
     grid = channel_grid(current, current)
     filled = interpolate_linear(grid, CHANNEL_KEYS, ["value"], pos_col="pos", flag_col="filled")
     return filled.select("site_code", "channel", "ts", "value", "filled")

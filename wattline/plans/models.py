@@ -21,6 +21,7 @@ from wattline.operators.resample import dense_hours
 from wattline.plans.price_archive import prepare_price_archive
 from wattline.plans.site_hourly import DEFAULT_CUTOFF, current_before, interpolated_power, site_hourly_from_current
 from wattline.plans.weather_hourly import prepare_weather_hourly
+from wattline.session import materialize
 from wattline.sources import operations as ops
 from wattline.sources.models import models_by_day
 from wattline.sources.tables import LOAD_MODELS, METER_READINGS, OPERATIONS_LOG, SITES, read_table
@@ -106,7 +107,7 @@ class SubsystemInputs:
     """Metered subsystem energy, drivers, heat index and chiller pf of a run."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        self.current = _current(spark, base_dir)
+        self.current = materialize(_current(spark, base_dir))
         self.energy = subsystem_energy_hourly(self.current)
         self.drivers = ops.latest_entries(read_table(spark, base_dir, OPERATIONS_LOG))
         self.sites = read_table(spark, base_dir, SITES)

@@ -23,6 +23,7 @@ from wattline.operators.ordered import add_positions, interpolate_linear
 from wattline.operators.resample import dense_hours
 from wattline.plans.price_archive import prepare_price_archive
 from wattline.plans.weather_hourly import prepare_weather_hourly
+from wattline.session import materialize
 from wattline.sources.meters import current_readings, readings_with_names
 from wattline.sources.tables import METER_READINGS, SITES, read_table
 
@@ -112,12 +113,14 @@ def site_hourly_from_tables(raw: DataFrame, prices: DataFrame, weather: DataFram
 
 
 def prepare_site_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Priced, weather-joined hourly energy of every site."""
-    return site_hourly_from_tables(
-        read_table(spark, base_dir, METER_READINGS),
-        prepare_price_archive(spark, base_dir),
-        prepare_weather_hourly(spark, base_dir),
-        read_table(spark, base_dir, SITES))
+    """Priced, weather-joined hourly energy of every site.
+
+    The current readings feed the positions, the channel list and the
+    values, so they are checkpointed once in the shared checkpoint folder.
+    """
+    current = materialize(current_before(read_table(spark, base_dir, METER_READINGS)))
+    return site_hourly_from_current(current, prepare_price_archive(spark, base_dir),
+                                    prepare_weather_hourly(spark, base_dir), read_table(spark, base_dir, SITES))
 
 
 def with_calendar_features(hourly: DataFrame) -> DataFrame:

@@ -56,11 +56,18 @@ def current_readings(raw: DataFrame) -> DataFrame:
     distinct ids of the slot.  The aggregate is order-free, so merging the
     same deliveries again, split or reordered, yields the same table.
     """
-    parsed = with_parsed_time(raw).where(F.col("ts").isNotNull())
+    # Copies of a delivery collapse in a map-side hash aggregate first, so a
+    # delivery repeated a million times costs one row per task; the slot
+    # aggregate then sees each distinct delivery once.  Unparseable rows form
+    # null-time groups dropped through an aggregate output: a filter on the
+    # grouping key itself would be pushed into the scan and re-run the parse.
+    deliveries = (with_parsed_time(raw).groupBy(*SLOT, "reading_id")
+                  .agg(F.first("value").alias("value"), F.max("received_at").alias("received_at"),
+                       F.max(F.col("ts").isNotNull()).alias("parsed")))
     latest = F.max_by(F.struct("value", "reading_id", "received_at"),
                       F.struct("received_at", "reading_id"))
-    return (parsed.groupBy(*SLOT)
-            .agg(latest.alias("cur"), F.count_distinct("reading_id").alias("deliveries"))
+    return (deliveries.where(F.col("parsed")).groupBy(*SLOT)
+            .agg(latest.alias("cur"), F.count("*").alias("deliveries"))
             .select(*SLOT, "cur.value", "cur.reading_id", "cur.received_at", "deliveries"))
 
 

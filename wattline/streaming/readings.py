@@ -78,17 +78,22 @@ def site_hourly_energy_sink(state_dir: str):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _power_deliveries(batch)
-        used = rows.where(~F.col("is_late")).select(*SLOT_SCHEMA.fieldNames())
-        late = rows.where(F.col("is_late")).select(*LATE_SCHEMA.fieldNames())
-        merge_partitions(used, slots_path, SITE_DAY, _latest_slot)
-        merge_partitions(late, late_path, SITE_DAY, lambda df: df.dropDuplicates(["site_code", "hour", "reading_id"]))
-        touched = used.select(*SITE_DAY).unionByName(late.select(*SITE_DAY)).distinct()
-        slots = read_or_empty(spark, slots_path, SLOT_SCHEMA).join(touched, SITE_DAY, "left_semi")
-        lates = read_or_empty(spark, late_path, LATE_SCHEMA).join(touched, SITE_DAY, "left_semi")
-        hourly = hourly_from_state(slots, lates).checkpoint(eager=True)
-        (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*SITE_DAY).parquet(hourly_path))
+        # the parsed micro-batch feeds three writes; keep it for the batch only
+        rows = _power_deliveries(batch).persist()
+        try:
+            used = rows.where(~F.col("is_late")).select(*SLOT_SCHEMA.fieldNames())
+            late = rows.where(F.col("is_late")).select(*LATE_SCHEMA.fieldNames())
+            merge_partitions(used, slots_path, SITE_DAY, _latest_slot)
+            merge_partitions(late, late_path, SITE_DAY,
+                             lambda df: df.dropDuplicates(["site_code", "hour", "reading_id"]))
+            touched = used.select(*SITE_DAY).unionByName(late.select(*SITE_DAY)).distinct()
+            slots = read_or_empty(spark, slots_path, SLOT_SCHEMA).join(touched, SITE_DAY, "left_semi")
+            lates = read_or_empty(spark, late_path, LATE_SCHEMA).join(touched, SITE_DAY, "left_semi")
+            hourly = hourly_from_state(slots, lates).checkpoint(eager=True)
+            (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*SITE_DAY).parquet(hourly_path))
+        finally:
+            rows.unpersist()
 
     return sink
 
