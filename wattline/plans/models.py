@@ -9,6 +9,7 @@ published models bind to data by feature name.
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,14 +109,25 @@ class SubsystemInputs:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.current = materialize(_current(spark, base_dir))
-        self.energy = subsystem_energy_hourly(self.current)
         self.drivers = ops.latest_entries(read_table(spark, base_dir, OPERATIONS_LOG))
         self.sites = read_table(spark, base_dir, SITES)
         self.weather = prepare_weather_hourly(spark, base_dir)
         self.prices = prepare_price_archive(spark, base_dir)
         self.heat = site_heat_index(self.sites, self.weather)
+
+    @cached_property
+    def energy(self) -> DataFrame:
+        """Hourly metered kWh per site and subsystem, checkpointed on first use.
+
+        Fits, features, power factors and predictions all read it, so it is
+        computed once rather than once per branch of the plan.
+        """
+        return materialize(subsystem_energy_hourly(self.current))
+
+    @cached_property
+    def chiller_pf(self) -> DataFrame:
         chiller_hours = self.energy.where(F.col("subsystem") == "chiller")
-        self.chiller_pf = chiller_power_factor(self.current, chiller_hours)
+        return chiller_power_factor(self.current, chiller_hours)
 
     def site_hourly(self) -> DataFrame:
         """The hourly site table built from this run's current readings."""
