@@ -35,6 +35,13 @@ def test_price_stream_upserts_versions_across_restart(spark, scratch):
     assert not compare_frames(out, batch[out.columns], ["ts"])
     assert len(out) == 48
     assert set(out.file_name) == {"marginalpdbc_20230102.2", "marginalpdbc_20221231.3"}
+    # a still higher version that holds prose (made up for the test) removes the day's prices
+    prose = [("marginalpdbc_20230102.3", 1, "The file could not be produced.\r")]
+    _land(spark, prose, schema, land)
+    out = landing.run_price_files(spark, land, state, ckpt, files_per_batch=1).toPandas()
+    batch = prices.parse_price_archive(spark.createDataFrame(first + second + prose, schema)).toPandas()
+    assert not compare_frames(out, batch[out.columns], ["ts"])
+    assert set(out.file_name) == {"marginalpdbc_20221231.3"}
 
 
 def test_operations_stream_keeps_the_latest_entry(spark, scratch):

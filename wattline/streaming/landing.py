@@ -47,7 +47,8 @@ def price_files_sink(state_dir: str):
             new = replaced.join(fresh.select("ts", "file_name"), ["ts", "file_name"], "left_semi")
             return kept.unionByName(new).dropDuplicates(["ts"])
 
-        merge_partitions(fresh, prices_path, ["year"], rebuild)
+        winner_years = winners.select(F.year("file_day").cast("int").alias("year"))
+        merge_partitions(fresh, prices_path, ["year"], rebuild, touched=winner_years, tombstone_col="ts")
         versions = (read_or_empty(spark, versions_path, VERSION_SCHEMA).unionByName(winners)
                     .groupBy("file_day").agg(F.max("version").alias("version"))).checkpoint(eager=True)
         versions.write.mode("overwrite").parquet(versions_path)
@@ -67,7 +68,8 @@ def run_price_files(spark: SparkSession, landing_dir: str, state_dir: str, check
     """Process landed market-file lines and return the hourly price table."""
     start_available_now(read_landed_lines(spark, landing_dir, files_per_batch), price_files_sink(state_dir),
                         checkpoint)
-    return spark.read.parquet(f"{state_dir}/prices").select(*P.PRICE_COLUMNS)
+    prices = spark.read.parquet(f"{state_dir}/prices")
+    return prices.where(F.col("ts").isNotNull()).select(*P.PRICE_COLUMNS)
 
 
 def operations_sink(state_dir: str):

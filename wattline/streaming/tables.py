@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.session import checkpoint_dir
@@ -29,20 +30,34 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def merge_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str],
-                     rebuild: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rebuild the partitions of ``path`` touched by ``batch``.
+                     rebuild: Callable[[DataFrame], DataFrame], touched: DataFrame | None = None,
+                     tombstone_col: str | None = None) -> DataFrame:
+    """Rebuild the partitions of ``path`` touched by ``batch`` (or ``touched``).
 
-    ``batch`` has the table's schema.  Returns the rebuilt rows.
+    ``batch`` has the table's schema; ``touched`` lists extra partition
+    values whose rows the rebuild may remove.  A dynamic overwrite only
+    rewrites partitions it has rows for, so with ``tombstone_col`` a touched
+    partition left empty is overwritten by one row whose ``tombstone_col``
+    is null; readers drop such rows.  Returns the rebuilt rows.
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
     existing = read_or_empty(spark, path, batch.schema)
-    touched = batch.select(*partition_cols).distinct()
+    if tombstone_col:
+        existing = existing.where(F.col(tombstone_col).isNotNull())
+    touched = batch.select(*partition_cols).unionByName(
+        touched.select(*partition_cols) if touched is not None else batch.select(*partition_cols)).distinct()
     old = existing.join(touched, list(partition_cols), "left_semi")
-    merged = rebuild(old.unionByName(batch)).checkpoint(eager=True)
+    merged = rebuild(old.unionByName(batch))
+    if tombstone_col:
+        emptied = touched.join(merged.select(*partition_cols).distinct(), list(partition_cols), "left_anti")
+        fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema.fields
+                if f.name not in partition_cols]
+        merged = merged.unionByName(emptied.select(*partition_cols, *fill))
+    merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
-    return merged
+    return merged.where(F.col(tombstone_col).isNotNull()) if tombstone_col else merged
 
 
 def start_available_now(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str):
