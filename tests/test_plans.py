@@ -92,3 +92,12 @@ def test_checker_sees_unpartitioned_windows(spark):
     good_windows = [n for n in _nodes(good._jdf.queryExecution().executedPlan()) if n.nodeName() == "Window"]
     assert bad_windows and bad_windows[0].partitionSpec().size() == 0
     assert good_windows and good_windows[0].partitionSpec().size() > 0
+
+
+def test_delivery_copies_combine_before_the_first_shuffle(spark):
+    df = meter_quality.upsert_latest_readings(spark, data_dir("sf0.001"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    first_exchange = text.rfind("Exchange hashpartitioning(site_code")
+    partial = text.rfind("HashAggregate(keys=[site_code")
+    assert partial > first_exchange > 0, "copies must be combined map-side, below the first exchange"
+    assert "partial_first(value" in text and "partial_max(received_at" in text
