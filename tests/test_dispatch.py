@@ -168,3 +168,20 @@ def test_bounds_cover_every_band(spark):
     got = {r.h: r.s for r in df.select("h", b["servers"][0].alias("s")).collect()}
     assert [got[h] for h in (7, 8, 17, 18, 21, 22)] == [100.0, 150.0, 150.0, 125.0, 125.0, 100.0]
     assert set(D.CONTROLS) == set(b.keys())
+
+
+def test_absent_subsystems_count_as_zero_when_allowed(spark):
+    ts = dt.datetime(2023, 6, 1, 9)
+    hourly = spark.createDataFrame([("s", ts, 100.0, 25.0)], "site_code string, ts timestamp_ntz, price_mwh double, heat_index double")
+    drivers = spark.createDataFrame([("s", ts, *[1.0] * len(PARAMS))],
+                                    "site_code string, hour_start timestamp_ntz, " + ", ".join(f"{c} double" for c in PARAMS))
+    pf = spark.createDataFrame([("s", ts, None)], "site_code string, ts timestamp_ntz, pf double")
+    models = spark.createDataFrame(
+        [("s", "offices", 1, 1, dt.date(2023, 1, 1), 1.0, FEATURES["offices"], [1.0] * 5, ts)],
+        "site_code string, subsystem string, model_id long, version int, valid_from date, intercept double, "
+        "features array<string>, coefficients array<double>, published_at timestamp_ntz")
+    row = optimize_hours(hourly, drivers, pf, models, absent_subsystems=True).first()
+    assert row.status == "optimal"
+    assert (row.production_kwh, row.air_handling_kwh, row.chiller_kwh) == (0.0, 0.0, 0.0)
+    assert row.offices_kwh == 1.0 + 1.0 + 1.0 + 1.0 + 6.0 + 6.0   # peak: 6 printers and 6 coffee machines
+    assert row.set_point is None and row.active_printers == 6.0

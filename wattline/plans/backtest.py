@@ -4,7 +4,8 @@
 2. driver forecasts from rolling 24-hour backtests, aligned per hour;
 3. the dispatch parameter table: forecast drivers, actual heat index and
    price, chiller power factor, gaps filled by position;
-4. the cost-optimal dispatch under the fitted models;
+4. the cost-optimal dispatch under the fitted models, subsystems a site has
+   no meters (hence no model) for counting as absent;
 5. optimised against actual daily cost, summed per site.
 """
 
@@ -62,6 +63,7 @@ def savings_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     forecasts = align_forecasts(driver_backtest(read_table(spark, base_dir, OPERATIONS_LOG)))
     params = materialize(assemble_parameters(forecasts, hourly, inputs.chiller_pf))
     drivers = params.select("site_code", F.col("ts").alias("hour_start"), *ops.DRIVER_SERIES)
+    # a site without meters of a subsystem has no such load: absent, not invalid
     optimum = optimize_hours(hourly.join(params.select("site_code", "ts"), ["site_code", "ts"], "left_semi"),
-                             drivers, params.select("site_code", "ts", "pf"), models)
+                             drivers, params.select("site_code", "ts", "pf"), models, absent_subsystems=True)
     return savings_totals(evaluate_from(optimum, hourly))
