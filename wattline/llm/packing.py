@@ -16,6 +16,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,6 @@ TOKENS = 2048
 REMEMBERED = 700_000
 #: Pieces of one length are ranked in this many parts, so that a length shared by many copies spreads.
 PARTS = 64
-#: Marks that the tokenizer always splits from letters before them.
-STOPS = ".,;:!?"
 #: White space to Python, but not to the tokenizer.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, part int"
@@ -51,9 +50,9 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
 
     def learn(self, words: set[str]) -> None:
-        """Remember the ids of new words; a stop after letters is a token of its own."""
-        stems = {w: w[:-1] for w in words if w[-1] in STOPS and w[:-1].isalpha()}
-        new = (words.difference(stems) | set(stems.values()) | set(STOPS)).difference(self.known)
+        """Remember the ids of new words; marks that follow letters are tokens of their own."""
+        stems = {w: s for w in words if (s := w.rstrip(punctuation)) != w and s.isalpha()}
+        new = words.difference(stems).union(stems.values(), {w[len(s):] for w, s in stems.items()}).difference(self.known)
         plain = [w for w in new if w.isascii() and w.isalpha()]
         letters = [w for w in new if w.isalpha() and not w.isascii()]
         found = self.tokenizer.normalizer.normalize_str(" ".join(letters))
@@ -67,7 +66,7 @@ class WordEncoder:
         for word, ids in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.known[word] = array("I", ids.ids).tobytes()
         for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.known[word[-1]]
+            self.known[word] = self.known[stem] + self.known[word[len(stem):]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
