@@ -16,15 +16,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def with_small(rows: DataFrame, small: DataFrame, keys: list[str], max_rows: int = 100_000) -> DataFrame:
-    """Left join to a per-key table, broadcast only after counting its rows.
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a table for broadcast after counting that it has at most ``max_rows`` rows.
 
-    Beyond ``max_rows`` the join is an ordinary shuffle join, whose skewed
-    partitions adaptive execution splits.  Null keys match null keys.
+    A larger table is returned as it is, for an ordinary shuffle join whose
+    skewed partitions adaptive execution splits.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        small = F.broadcast(small)
-    right = small.select(*[F.col(k).alias(f"__{k}") for k in keys], *[c for c in small.columns if c not in keys])
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+
+
+def with_small(rows: DataFrame, small: DataFrame, keys: list[str], max_rows: int = 100_000) -> DataFrame:
+    """Left join to a per-key table, broadcast if it is small.  Null keys match null keys."""
+    right = broadcast_if_small(small, max_rows).select(*[F.col(k).alias(f"__{k}") for k in keys], *[c for c in small.columns if c not in keys])
     match = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
     return rows.join(right, match, "left").drop(*[f"__{k}" for k in keys])
 
