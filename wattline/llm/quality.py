@@ -22,7 +22,7 @@ from wattline.llm.common import with_small
 from wattline.session import materialize
 
 #: Bound of the labelled sample that the two models are fitted on.
-SAMPLE = 12_000
+SAMPLE = 6_000
 WORD = re.compile(rb"[a-z\x80-\xff]+")
 #: Byte classes whose shares describe the shape of a text.
 SHAPES = {"upper": range(65, 91), "digit": range(48, 58), "space": (9, 10, 13, 32), "stop": b".,;:!?",
