@@ -39,12 +39,14 @@ class LinearModel:
     bias: float
 
 
-def shape(data: bytes) -> np.ndarray:
-    """Shares of the byte classes, the mean word length and the log size."""
+def shape(data: bytes, words: set[bytes]) -> np.ndarray:
+    """Shares of the byte classes and of distinct words, the mean word length and the log size."""
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     n = max(len(data), 1)
     shares = [min(10 * counts[list(members)].sum() / n, 3) for members in SHAPES.values()]
-    return np.array([*shares, min(n / (1 + counts[32] + counts[10]) / 10, 3), np.log1p(len(data)) / 10])
+    gaps = 1 + counts[32] + counts[10]
+    fresh = min(len(words) / gaps, 1)
+    return np.array([*shares, fresh, fresh * np.log1p(gaps) / 5, min(n / gaps / 10, 3), np.log1p(len(data)) / 10])
 
 
 def words_of(data: bytes) -> set[bytes]:
@@ -53,11 +55,11 @@ def words_of(data: bytes) -> set[bytes]:
 
 
 def _features(texts: list[bytes], words: dict[bytes, int]) -> np.ndarray:
-    out = np.zeros((len(texts), len(words) + len(SHAPES) + 2))
+    out = np.zeros((len(texts), len(words) + len(SHAPES) + 4))
     for row, data in zip(out, texts, strict=True):
-        found = [words[w] for w in words_of(data) & words.keys()]
-        row[found] = 1
-        row[len(words):] = shape(data)
+        own = words_of(data)
+        row[[words[w] for w in own & words.keys()]] = 1
+        row[len(words):] = shape(data, own)
     return out
 
 
@@ -108,7 +110,8 @@ def score(docs: DataFrame, models: dict[str, LinearModel]) -> DataFrame:
             odds = {name: np.empty(len(batch)) for name in models}
             for i, text in enumerate(batch.column(3)):
                 data = (text.as_py() or "").encode()
-                words, form = words_of(data), shape(data)
+                words = words_of(data)
+                form = shape(data, words)
                 for name, m in models.items():
                     found = [m.words[w] for w in words & m.words.keys()]
                     odds[name][i] = m.weights[found].sum() + form @ m.weights[len(m.words):] + m.bias
