@@ -115,35 +115,29 @@ def likeness(a: str, b: str) -> float:
     return min(_agreeing(heads_a, heads_b) + _agreeing(tails_a, tails_b), shorter) / longer
 
 
-def add_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Fingerprint whole text columns; ``columns`` maps a text column to its fingerprint's name.
-
-    A null text counts as empty.  Equal texts have equal fingerprints.  Every
-    other column passes unchanged; a column with a fingerprint's name is replaced.
+def fingerprint_columns(rows: DataFrame, columns: dict[str, str],
+                        compare: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Replace whole text columns by their fingerprints, and compare fingerprints of one row.
+
+    ``columns`` maps each text column to its fingerprint's name; ``compare`` maps
+    the name of a new double column to the two fingerprints that it likens.  A
+    null text counts as empty.  Equal texts have equal fingerprints.  Every
+    other column passes unchanged, unless a new column takes its name.
     """
-    rows = rows.drop(*columns.values())
-    schema = StructType([*rows.schema.fields, *(StructField(name, StringType()) for name in columns.values())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = [pa.array([fingerprint(t.as_py()) for t in batch.column(batch.schema.get_field_index(c))], pa.string())
-                   for c in columns]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *columns.values()])
-
-    return rows.mapInArrow(run, schema)
-
-
-def add_likeness(rows: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
-    """Add a double column for each named pair of fingerprint columns; null where either is null."""
-    rows = rows.drop(*pairs)
-    schema = StructType([*rows.schema.fields, *(StructField(name, DoubleType()) for name in pairs)])
+    compare = compare or {}
+    new = [StructField(name, StringType()) for name in columns.values()]
+    new += [StructField(name, DoubleType()) for name in compare]
+    kept = [f for f in rows.schema.fields if f.name not in {*columns, *columns.values(), *compare}]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index
-            new = [pa.array([None if x is None or y is None else likeness(x, y) for x, y in
-                             zip(batch.column(at(a)).to_pylist(), batch.column(at(b)).to_pylist(), strict=True)],
-                            pa.float64()) for a, b in pairs.values()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *pairs])
-
-    return rows.mapInArrow(run, schema)
+            for at in range(0, len(batch), 500):
+                some = batch.slice(at, 500)
+                prints = {name: [fingerprint(t.as_py()) for t in some.column(column)]
+                          for column, name in columns.items()}
+                alike = [pa.array(map(likeness, prints[a], prints[b]), pa.float64()) for a, b in compare.values()]
+                yield pa.RecordBatch.from_arrays(
+                    [*(some.column(f.name) for f in kept), *(pa.array(p, pa.string()) for p in prints.values()), *alike],
+                    [*(f.name for f in kept), *columns.values(), *compare])
+
+    return rows.select(*(f.name for f in kept), *columns).mapInArrow(run, StructType([*kept, *new]))
