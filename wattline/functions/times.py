@@ -79,7 +79,7 @@ def hour_band(ts) -> Column:
     h = F.hour(_col(ts))
     return (F.when(h.between(8, 17), F.lit("peak"))
              .when(h.between(18, 21), F.lit("regular"))
-             .otherwise(F.lit("off_peak")))
+             .otherwise(F.lit("off-peak")))
 
 
 def calendar_features(ts) -> dict[str, Column]:

@@ -63,7 +63,7 @@ def bounds(ts: Column, price: Column, heat_index: Column) -> dict[str, tuple[Col
     out["power_transport_vehicles"] = (vehicle.cast("double"), F.lit(VEHICLE_UPPER))
     standby_on = (((band == "peak") & (price > STANDBY_PEAK_ABOVE))
                   | ((band == "regular") & (price < STANDBY_REGULAR_BELOW))
-                  | ((band == "off_peak") & (price < STANDBY_OFF_PEAK_BELOW)))
+                  | ((band == "off-peak") & (price < STANDBY_OFF_PEAK_BELOW)))
     out["standby_power_down"] = (F.when(standby_on, 1.0).otherwise(0.0), F.lit(1.0))
     out["set_point"] = (chiller_set_point(heat_index).cast("double"), F.lit(float(SET_POINT_UPPER)))
     count = chiller_count(heat_index)

@@ -4,8 +4,8 @@
 2. driver forecasts from rolling 24-hour backtests, aligned per hour;
 3. the dispatch parameter table: forecast drivers, actual heat index and
    price, chiller power factor, gaps filled by position;
-4. the cost-optimal dispatch under the fitted models, subsystems a site has
-   no meters (hence no model) for counting as absent;
+4. the cost-optimal dispatch under the fitted models; metered load without a
+   model is carried over as it is;
 5. optimised against actual daily cost, summed per site.
 """
 
@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from wattline.operators.ordered import add_positions, interpolate_linear
 from wattline.plans.dispatch import evaluate_from, optimize_hours, savings_totals
 from wattline.plans.forecasts import align_forecasts, driver_backtest
-from wattline.plans.models import SubsystemInputs, fit_subsystem_models_from
+from wattline.plans.models import SubsystemInputs, fit_subsystem_models_from, subsystem_energy_hourly
 from wattline.session import materialize
 from wattline.sources import operations as ops
 from wattline.sources.tables import OPERATIONS_LOG, read_table
@@ -55,6 +56,26 @@ def fitted_model_table(fits: DataFrame) -> DataFrame:
                     "coefficients", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz").alias("published_at")))
 
 
+def carry_other_load(optimum: DataFrame, hourly: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Make the optimised hours comparable with the metered ones.
+
+    ``replaced`` has the metered kWh that the dispatch stands in for, per site,
+    hour and subsystem.  The rest of the site's load stays on the optimised
+    side, and data-centre energy counts only where a data centre is metered.
+    """
+    metered = replaced.groupBy("site_code", "ts").agg(
+        F.sum("kwh").alias("replaced"), F.max(F.col("subsystem") == "data_center").alias("has_data_center"))
+    rows = (optimum.join(hourly.select("site_code", "ts", F.col("kwh").alias("site_kwh")), ["site_code", "ts"], "left")
+            .join(metered, ["site_code", "ts"], "left"))
+    absent = F.when(F.coalesce("has_data_center", F.lit(False)), 0.0).otherwise(F.col("data_center_kwh"))
+    total = (F.col("total_kwh") - absent + F.coalesce("site_kwh", F.lit(0.0)) - F.coalesce("replaced", F.lit(0.0)))
+    day = Window.partitionBy("site_code", "day")
+    cost = F.sum(F.col("price_mwh") / F.lit(1000.0) * F.col("total_kwh")).over(day)
+    complete = F.count_if(F.col("status") != "optimal").over(day) == 0
+    return (rows.withColumn("total_kwh", total).withColumn("day_cost", F.when(complete, cost))
+            .select(*optimum.columns))
+
+
 def savings_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Savings per site when dispatching on fitted models and forecast drivers."""
     inputs = SubsystemInputs(spark, base_dir)
@@ -63,7 +84,11 @@ def savings_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     forecasts = align_forecasts(driver_backtest(read_table(spark, base_dir, OPERATIONS_LOG)))
     params = materialize(assemble_parameters(forecasts, hourly, inputs.chiller_pf))
     drivers = params.select("site_code", F.col("ts").alias("hour_start"), *ops.DRIVER_SERIES)
-    # a site without meters of a subsystem has no such load: absent, not invalid
+    modelled = inputs.energy.join(models.select("site_code", "subsystem").distinct(), ["site_code", "subsystem"])
+    data_center = subsystem_energy_hourly(inputs.current, F.col("meter").contains("Data Center"))
+    replaced = modelled.select("site_code", "ts", "subsystem", "kwh").unionByName(
+        data_center.select("site_code", "ts", F.lit("data_center").alias("subsystem"), "kwh"))
+    # a subsystem without a model is left as metered: absent from the dispatch, not invalid
     optimum = optimize_hours(hourly.join(params.select("site_code", "ts"), ["site_code", "ts"], "left_semi"),
                              drivers, params.select("site_code", "ts", "pf"), models, absent_subsystems=True)
-    return savings_totals(evaluate_from(optimum, hourly))
+    return savings_totals(evaluate_from(carry_other_load(optimum, hourly, replaced), hourly))

@@ -16,6 +16,7 @@ from wattline.operators.ordered import interpolate_linear
 from wattline.operators.resample import resample_hourly as resample_channels
 from wattline.plans.site_hourly import channel_grid
 from wattline.session import materialize
+from wattline.streaming.tables import merge_partitions
 from wattline.sources import meters
 from wattline.sources.tables import METER_READINGS, read_table
 
@@ -52,20 +53,19 @@ def ingest_meter_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_ingested_readings(classified: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write ok rows partitioned by site and day; others to quarantine.
+    """Add ok rows to the clean table by site and day, and others to quarantine by site.
 
-    Both writes overwrite only the partitions present in the input (dynamic
-    partition overwrite), so re-running after a stop rewrites the same
-    partitions with the same rows: nothing is lost and nothing repeats.
+    Rows already landed stay; a delivery that arrives again replaces itself, so
+    running once more after a stop neither loses nor repeats rows.
     """
-    spark = classified.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["reading_id"])
+
     ok = classified.where(F.col("status") == "ok").withColumn("day", F.to_date("ts"))
-    (ok.repartition("site_code", "day").write.mode("overwrite")
-     .partitionBy("site_code", "day").parquet(clean_path))
+    merge_partitions(ok, clean_path, ["site_code", "day"], once)
     bad = (classified.where(F.col("status") != "ok")
            .withColumnRenamed("status", "reason").withColumn("site", F.coalesce("site_code", F.lit("unknown"))))
-    bad.repartition("site").write.mode("overwrite").partitionBy("site").parquet(quarantine_path)
+    merge_partitions(bad, quarantine_path, ["site"], once)
 
 
 # -- time parsing ----------------------------------------------------------

@@ -300,7 +300,7 @@ def proxy_driver_rows(energy: DataFrame, drivers: DataFrame, seed: int = 42) ->
     """
     logged = drivers.select("site_code", F.col("hour_start").alias("ts"))
     rows = energy.where(F.col("subsystem").isin(*PROXY_PRESETS)).join(logged, ["site_code", "ts"], "left_anti")
-    site_max = rows.groupBy("site_code", "subsystem").agg(F.max("kwh").alias("ymax"))
+    site_max = energy.groupBy("site_code", "subsystem").agg(F.max("kwh").alias("ymax"))
     scaled = rows.join(site_max, ["site_code", "subsystem"]).withColumn(
         "scaled", F.try_divide(F.col("kwh"), F.nullif(F.col("ymax"), F.lit(0.0))))
     outs = []

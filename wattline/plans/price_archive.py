@@ -24,7 +24,8 @@ def write_price_archive(prices: DataFrame, path: str) -> None:
 
     Re-running replaces only the years present in ``prices``.
     """
-    prices.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+    (prices.repartition("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(path))
 
 
 def hourly_price_first(spark: SparkSession, base_dir: str) -> DataFrame:

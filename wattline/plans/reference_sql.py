@@ -221,7 +221,7 @@ _DRIVERS = ("production_schedule", "maintenance_status", "volume_production_wast
             "operational_presence", "fabric_in_chamber", "testing_schedule", "workload",
             "lightbulbs_active", "active_wall_plugs", "active_computers")
 
-_BAND = "CASE WHEN hour(ts) BETWEEN 8 AND 17 THEN 'peak' WHEN hour(ts) BETWEEN 18 AND 21 THEN 'regular' ELSE 'off_peak' END"
+_BAND = "CASE WHEN hour(ts) BETWEEN 8 AND 17 THEN 'peak' WHEN hour(ts) BETWEEN 18 AND 21 THEN 'regular' ELSE 'off-peak' END"
 
 # -- meter deliveries ----------------------------------------------------------
 
@@ -601,7 +601,7 @@ b AS (
     ('power_transport_vehicles', CASE WHEN p > 110 THEN (CASE band WHEN 'peak' THEN 175 WHEN 'regular' THEN 75 ELSE 125 END)
                                       ELSE (CASE band WHEN 'peak' THEN 200 WHEN 'regular' THEN 125 ELSE 175 END) END, 200),
     ('standby_power_down', CASE WHEN (band = 'peak' AND p > 115) OR (band = 'regular' AND p < 95)
-                                  OR (band = 'off_peak' AND p < 105) THEN 1 ELSE 0 END, 1),
+                                  OR (band = 'off-peak' AND p < 105) THEN 1 ELSE 0 END, 1),
     ('set_point', CASE WHEN hi < 18 THEN 18 WHEN hi > 40 THEN 25 ELSE round_even(18 + (hi - 18) * 7.0 / 22.0, 0) END, 25),
     ('num_active_chiller', least(greatest(CASE WHEN hi < 18 THEN 0 ELSE ceil((hi - 18) / 22.0 * 10) END, 2), 10), 10)
   ] AS items

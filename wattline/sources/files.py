@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,11 +108,15 @@ def read_price_csv(spark: SparkSession, directory: str, time_column: str = "Date
     files = list_files(spark, directory, r"\.csv$")
     if not files:
         raise FileNotFoundError(f"no price CSV files in {directory}")
-    df = spark.read.options(header=True, inferSchema=False).csv(files)
-    df = df.toDF(*[c.strip() for c in df.columns])
-    require_columns(df, [time_column, price_column], "price CSV")
-    return df.select(F.try_to_timestamp(F.col(time_column), F.lit(time_format)).cast("timestamp_ntz").alias("ts"),
-                     F.col(price_column).try_cast("double").alias("price_mwh"))
+    parts = []
+    for group in _by_header(spark, files).values():  # columns are bound by name, whatever their order in a file
+        df = spark.read.options(header=True, inferSchema=False).csv(group)
+        df = df.toDF(*[c.strip() for c in df.columns])
+        require_columns(df, [time_column, price_column], "price CSV")
+        parts.append(df.select(
+            F.try_to_timestamp(F.col(time_column), F.lit(time_format)).cast("timestamp_ntz").alias("ts"),
+            F.col(price_column).try_cast("double").alias("price_mwh")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_weather_csv(spark: SparkSession, path: str, profile: str = "essential",
@@ -160,4 +165,4 @@ def read_forecast_dir(spark: SparkSession, directory: str) -> DataFrame:
 def write_run_csv(df: DataFrame, output_dir: str, run_id: str, partition_col: str = "site_code") -> None:
     """CSV with a header per run and site: ``<output>/run_id=<id>/<col>=<v>/``."""
     (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-     .option("header", True).partitionBy("run_id", partition_col).csv(output_dir))
+     .option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy("run_id", partition_col).csv(output_dir))

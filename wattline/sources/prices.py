@@ -27,9 +27,10 @@ def price_files(lines: DataFrame) -> DataFrame:
     """Lines of day-ahead price files, with the file's day and version."""
     return (lines.where(F.col("file_name").rlike(PRICE_FILE_PATTERN))
             .withColumns({
-                "file_day": F.to_date(F.regexp_extract("file_name", PRICE_FILE_PATTERN, 1), "yyyyMMdd"),
+                "file_day": F.try_to_date(F.regexp_extract("file_name", PRICE_FILE_PATTERN, 1), "yyyyMMdd"),
                 "version": F.regexp_extract("file_name", PRICE_FILE_PATTERN, 2).cast("int"),
-            }))
+            })
+            .where(F.col("file_day").isNotNull()))
 
 
 def _parse_price_lines(files: DataFrame, keep_period_25: bool = False) -> DataFrame:
@@ -114,14 +115,14 @@ def read_market_reports(lines: DataFrame, start: str, end: str,
     """
     reports = (lines.where(F.col("file_name").rlike(REPORT_FILE_PATTERN))
                .withColumn("file_day",
-                           F.to_date(F.regexp_extract("file_name", REPORT_FILE_PATTERN, 1), "yyyyMMdd"))
+                           F.try_to_date(F.regexp_extract("file_name", REPORT_FILE_PATTERN, 1), "yyyyMMdd"))
                .where(F.col("file_day").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
                .where(F.col("line_no") > 2)
                .withColumn("fields", F.split(strip_ws("line"), ";", -1))
-               .where(F.col("fields")[1] == F.lit(concept)))
+               .where(F.get("fields", F.lit(1)) == F.lit(concept)))
     cells = reports.select(
         "file_name",
-        F.to_date(F.col("fields")[0], "dd/MM/yyyy").alias("day"),
+        F.try_to_date(F.col("fields")[0], "dd/MM/yyyy").alias("day"),
         F.posexplode(F.slice("fields", 3, 24)).alias("h0", "cell"))
     price = F.regexp_replace(strip_ws("cell"), ",", ".").try_cast("double")
     out = cells.select(at_hour("day", F.col("h0")).alias("ts"), price.alias("price_mwh"), "file_name")

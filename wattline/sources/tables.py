@@ -96,17 +96,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a landed table with its explicit schema.
 
     Timestamp columns are read as written and cast to ``timestamp_ntz`` so
-    the job does not depend on how the writer flagged time zones.
+    the job does not depend on how the writer flagged time zones.  Fails at
+    plan time when the table lacks a column of its schema.
     """
     schema = SCHEMAS[name]
     df = spark.read.parquet(table_path(base_dir, name))
-    cols = []
-    for field in schema.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    require_columns(df, schema.names, name)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def require_columns(df: DataFrame, required, what: str = "input") -> None:
