@@ -23,6 +23,15 @@ UNIT_CATALOG: tuple[tuple[str, str], ...] = (
     ("Quantity", "m3"),
 )
 
+# Meter-name fragment of each group of loads.
+LOAD_GROUPS = {
+    "chiller": "Chiller Group",
+    "production": "Production",
+    "air_handling": "Air Handling",
+    "offices": "Offices",
+    "data_center": "Data Center",
+}
+
 #: Units whose interval values add up over time (energy and volume).
 ADDITIVE_UNITS = ("kWh", "m3")
 
@@ -91,6 +100,11 @@ def is_main_meter(channel) -> Column:
     return meter(channel).contains("General")
 
 
+def is_load(channel) -> Column:
+    """Active Power of a meter whose consumption counts: no main meter, no junk header."""
+    return ~is_junk(channel) & (measure(channel) == "Active Power") & ~is_main_meter(channel)
+
+
 def zone_of(meter_col) -> Column:
     """Zone token ``Z<n>`` as a whole word, upper case; null when absent."""
     z = F.regexp_extract(F.upper(_col(meter_col)), r"\b(Z\d+)\b", 1)

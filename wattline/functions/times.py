@@ -82,6 +82,11 @@ def hour_band(ts) -> Column:
              .otherwise(F.lit("off-peak")))
 
 
+def by_band(band: Column, peak, regular, off_peak) -> Column:
+    """The value that belongs to a tariff band."""
+    return F.when(band == "peak", F.lit(peak)).when(band == "regular", F.lit(regular)).otherwise(F.lit(off_peak))
+
+
 def calendar_features(ts) -> dict[str, Column]:
     """Weekend flag and sin/cos encodings of hour, month, weekday and day.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattline.functions.formulas import CHILLER_COP, DATA_CENTER_RATES, chiller_count, chiller_set_point
-from wattline.functions.times import hour_band
+from wattline.functions.times import by_band, hour_band
 
 # Lower bound per band (peak, regular, off-peak) and upper bound of the
 # integer data-centre and office controls.
@@ -47,19 +47,13 @@ CONTROLS = ("servers", "poe_switches", "non_poe_switches", "hdds", "ssds", "acti
             "num_active_chiller")
 
 
-def _by_band(band: Column, values) -> Column:
-    peak, regular, off = values
-    return (F.when(band == "peak", F.lit(peak)).when(band == "regular", F.lit(regular))
-             .otherwise(F.lit(off)))
-
-
 def bounds(ts: Column, price: Column, heat_index: Column) -> dict[str, tuple[Column, Column]]:
     """Lower and upper bound of every control for an hour."""
     band = hour_band(ts)
-    out = {name: (_by_band(band, lows).cast("double"), F.lit(float(up)))
+    out = {name: (by_band(band, *lows).cast("double"), F.lit(float(up)))
            for name, (lows, up) in BAND_BOUNDS.items()}
-    vehicle = F.when(price > VEHICLE_PRICE_THRESHOLD, _by_band(band, VEHICLE_BOUNDS_HIGH_PRICE)) \
-        .otherwise(_by_band(band, VEHICLE_BOUNDS_LOW_PRICE))
+    vehicle = F.when(price > VEHICLE_PRICE_THRESHOLD, by_band(band, *VEHICLE_BOUNDS_HIGH_PRICE)) \
+        .otherwise(by_band(band, *VEHICLE_BOUNDS_LOW_PRICE))
     out["power_transport_vehicles"] = (vehicle.cast("double"), F.lit(VEHICLE_UPPER))
     standby_on = (((band == "peak") & (price > STANDBY_PEAK_ABOVE))
                   | ((band == "regular") & (price < STANDBY_REGULAR_BELOW))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from wattline.session import materialize
+
 
 def null_status(df: DataFrame, keys: Sequence[str], value_col: str = "value") -> DataFrame:
     """``No NaNs``, ``Some NaNs`` or ``All NaNs`` per key, with counts."""
@@ -34,14 +36,13 @@ def schema_presence(df: DataFrame, key: str = "site_code", column: str = "channe
                     value_col: str = "value") -> DataFrame:
     """Site-by-channel matrix: ``present`` or ``Column not present``.
 
-    The matrix is every key times every distinct column name; both sides
-    are distinct lists (sites and channel names), a product of the two
-    small dimensions rather than of data rows.
+    The matrix is every key times every distinct column name.  Both lists come
+    from one aggregate of the data, checkpointed at a row per key and name.
     """
     have = df.groupBy(key, column).agg(
         F.bool_and(F.col(value_col).isNull() | F.isnan(value_col)).alias("all_null"))
-    keys = df.select(key).distinct()
-    names = df.select(column).distinct()
+    have = materialize(have)
+    keys, names = have.select(key).distinct(), have.select(column).distinct()
     grid = keys.crossJoin(names)
     return (grid.join(have, [key, column], "left")
             .select(key, column,

@@ -18,7 +18,7 @@ from pyspark.sql import Window
 from wattline.operators.ordered import add_positions, interpolate_linear
 from wattline.plans.dispatch import evaluate_from, optimize_hours, savings_totals
 from wattline.plans.forecasts import align_forecasts, driver_backtest
-from wattline.plans.models import SubsystemInputs, fit_subsystem_models_from, subsystem_energy_hourly
+from wattline.plans.models import SubsystemInputs, fit_subsystem_models_from
 from wattline.session import materialize
 from wattline.sources import operations as ops
 from wattline.sources.tables import OPERATIONS_LOG, read_table
@@ -44,7 +44,7 @@ def assemble_dispatch_parameters(spark: SparkSession, base_dir: str) -> DataFram
     """Hourly dispatch parameters from forecast drivers, heat index and price."""
     inputs = SubsystemInputs(spark, base_dir)
     forecasts = align_forecasts(driver_backtest(read_table(spark, base_dir, OPERATIONS_LOG)))
-    return assemble_parameters(forecasts, inputs.site_hourly(), inputs.chiller_pf)
+    return assemble_parameters(forecasts, inputs.site_hourly(), inputs.dispatch_pf)
 
 
 def fitted_model_table(fits: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ def savings_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     hourly = materialize(inputs.site_hourly())
     models = materialize(fitted_model_table(fit_subsystem_models_from(inputs)))
     forecasts = align_forecasts(driver_backtest(read_table(spark, base_dir, OPERATIONS_LOG)))
-    params = materialize(assemble_parameters(forecasts, hourly, inputs.chiller_pf))
+    params = materialize(assemble_parameters(forecasts, hourly, inputs.dispatch_pf))
     drivers = params.select("site_code", F.col("ts").alias("hour_start"), *ops.DRIVER_SERIES)
     modelled = inputs.energy.join(models.select("site_code", "subsystem").distinct(), ["site_code", "subsystem"])
-    data_center = subsystem_energy_hourly(inputs.current, F.col("meter").contains("Data Center"))
-    replaced = modelled.select("site_code", "ts", "subsystem", "kwh").unionByName(
-        data_center.select("site_code", "ts", F.lit("data_center").alias("subsystem"), "kwh"))
+    data_center = inputs.loads.where(F.col("data_center").isNotNull()).select(
+        "site_code", "ts", F.lit("data_center").alias("subsystem"), F.col("data_center").alias("kwh"))
+    replaced = modelled.select("site_code", "ts", "subsystem", "kwh").unionByName(data_center)
     # a subsystem without a model is left as metered: absent from the dispatch, not invalid
     optimum = optimize_hours(hourly.join(params.select("site_code", "ts"), ["site_code", "ts"], "left_semi"),
                              drivers, params.select("site_code", "ts", "pf"), models, absent_subsystems=True)

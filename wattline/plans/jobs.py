@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from wattline.functions.times import floor_hour
 from wattline.operators import totals
+from wattline.plans import billing
 from wattline.plans import dispatch as dispatch_plans
 from wattline.plans import models as model_plans
 from wattline.plans.price_archive import prepare_price_archive, write_price_archive
 from wattline.plans.reports import daily_cost
-from wattline.plans.site_hourly import site_hourly_from_current, with_calendar_features
+from wattline.plans.next_day import plan_next_day_dispatch
+from wattline.plans.site_hourly import DEFAULT_CUTOFF, with_calendar_features
+from wattline.plans.site_wide import site_hourly_wide
+from wattline.sources.exports import ingest_site_exports
 from wattline.plans.weather_hourly import prepare_weather_hourly, write_weather_hourly
 from wattline.session import materialize
-from wattline.sources.meters import readings_with_names
+from wattline.sources.meters import current_readings, readings_with_names
 from wattline.sources.models import save_models
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -63,16 +67,20 @@ def run_prepare_prices(spark: SparkSession, input_dir: str, output_dir: str) ->
 def run_prepare_sites(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Raw meters to the priced, weather-joined hourly table of every site.
 
-    Writes ``site_hourly`` (with calendar features) and ``meter_hourly`` by
-    site, and the ``column_manifest`` of every site's export.
+    Writes ``site_hourly`` (with calendar features), ``site_hourly_wide`` (every
+    measure) and ``meter_hourly`` by site, and the ``column_manifest`` of every
+    site's export.
     """
     inputs = model_plans.SubsystemInputs(spark, input_dir)
-    hourly = site_hourly_from_current(inputs.current, inputs.prices, inputs.weather, inputs.sites)
+    hourly = inputs.site_hourly()
+    current = materialize(current_readings(inputs.raw, DEFAULT_CUTOFF))
+    (site_hourly_wide(spark, input_dir).write.mode("overwrite").options(**_DYNAMIC)
+     .partitionBy("site_code").parquet(f"{output_dir}/site_hourly_wide"))
     (with_calendar_features(hourly).write.mode("overwrite").options(**_DYNAMIC)
      .partitionBy("site_code").parquet(f"{output_dir}/site_hourly"))
-    (meter_hourly_detail(inputs.current).write.mode("overwrite").options(**_DYNAMIC)
+    (meter_hourly_detail(current).write.mode("overwrite").options(**_DYNAMIC)
      .partitionBy("site_code").parquet(f"{output_dir}/meter_hourly"))
-    column_manifest(inputs.current).write.mode("overwrite").parquet(f"{output_dir}/column_manifest")
+    column_manifest(current).write.mode("overwrite").parquet(f"{output_dir}/column_manifest")
 
 
 def run_models(spark: SparkSession, input_dir: str, output_dir: str) -> None:
@@ -84,18 +92,41 @@ def run_models(spark: SparkSession, input_dir: str, output_dir: str) -> None:
                      F.lit(1).alias("version"), F.current_date().alias("valid_from"), "intercept", "features",
                      "coefficients", F.localtimestamp().alias("published_at"), "n_rows", "mse", "r2"))
     save_models(table, f"{output_dir}/models")
-    model_plans.cross_validate_models(spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/cv_scores")
+    model_plans.cross_validate_from(inputs).write.mode("overwrite").parquet(f"{output_dir}/cv_scores")
 
 
 def run_dispatch(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Optimise the dispatch; write hourly controls, daily cost, evaluation and totals."""
     run = dispatch_plans.DispatchRun(spark, input_dir)
-    optimum = materialize(run.optimum)
+    optimum = run.optimum = materialize(run.optimum)
     dispatch_plans.write_dispatch(optimum, f"{output_dir}/dispatch")
-    hourly = materialize(run.hourly)
+    hourly = run.hourly = materialize(run.hourly)
     (hourly.write.mode("overwrite").options(**_DYNAMIC).partitionBy("site_code")
      .parquet(f"{output_dir}/ground_truth/hourly"))
     daily_cost(hourly).write.mode("overwrite").parquet(f"{output_dir}/ground_truth/daily")
+    (run.settings_and_energies().write.mode("overwrite").options(**_DYNAMIC).partitionBy("site_code")
+     .parquet(f"{output_dir}/evaluation/hourly"))
     evaluation = dispatch_plans.evaluate_from(optimum, hourly)
     evaluation.write.mode("overwrite").parquet(f"{output_dir}/evaluation/daily")
     dispatch_plans.savings_totals(evaluation).write.mode("overwrite").parquet(f"{output_dir}/evaluation/totals")
+
+
+def run_next_day_plan(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Plan the coming day; write the hourly settings by site and planned day."""
+    (plan_next_day_dispatch(spark, input_dir).withColumn("day", F.to_date("ts")).write.mode("overwrite")
+     .options(**_DYNAMIC).partitionBy("site_code", "day").parquet(f"{output_dir}/next_day_plan"))
+
+
+def run_load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Load the archived CSV exports; write their readings by site and day."""
+    (ingest_site_exports(spark, input_dir).withColumn("day", F.to_date("ts")).write.mode("overwrite")
+     .options(**_DYNAMIC).partitionBy("site_code", "day").parquet(f"{output_dir}/export_readings"))
+
+
+def run_bill_reports(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the cost per meter, the use of contracted power and the restated months."""
+    reports = {"meter_cost": billing.meter_cost_breakdown, "contracted_power": billing.contracted_power_use,
+               "restated_months": billing.restate_month_close}
+    for name, report in reports.items():
+        (report(spark, input_dir).write.mode("overwrite").options(**_DYNAMIC).partitionBy("site_code")
+         .parquet(f"{output_dir}/{name}"))

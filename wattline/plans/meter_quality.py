@@ -97,7 +97,7 @@ def resample_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def interpolate_channel_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every channel on every position of its site, gaps filled by position."""
     current = _current_shared(spark, base_dir)
-    grid = channel_grid(current, current)
+    grid = channel_grid(current.select("site_code", "ts").distinct(), current)
     filled = interpolate_linear(grid, CHANNEL_KEYS, ["value"], pos_col="pos", flag_col="filled")
     return filled.select("site_code", "channel", "ts", "value", "filled")
 

@@ -11,30 +11,22 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions import channels as ch
 from wattline.functions.formulas import CHILLER_COP, DATA_CENTER_RATES, data_center_kwh
 from wattline.functions.times import floor_hour
 from wattline.operators.regression import cross_validate_ols, dot, fit_ols
-from wattline.operators.resample import dense_hours
 from wattline.plans.price_archive import prepare_price_archive
-from wattline.plans.site_hourly import DEFAULT_CUTOFF, current_before, interpolated_power, site_hourly_from_current
+from wattline.plans.site_hourly import DEFAULT_CUTOFF, attach_prices_weather, hourly_loads
 from wattline.plans.weather_hourly import prepare_weather_hourly
 from wattline.session import materialize
 from wattline.sources import operations as ops
+from wattline.sources.meters import current_readings
 from wattline.sources.models import models_by_day
 from wattline.sources.tables import LOAD_MODELS, METER_READINGS, OPERATIONS_LOG, SITES, read_table
 
-# Meter-name fragment of each modelled subsystem.
-SUBSYSTEM_METERS = {
-    "production": "Production",
-    "air_handling": "Air Handling",
-    "offices": "Offices",
-    "chiller": "Chiller Group",
-}
-
 # Model features of each subsystem, in model order.
 SUBSYSTEM_FEATURES = {
     "production": ("power_transport_vehicles", "production_schedule", "maintenance_status",
@@ -53,48 +45,21 @@ CV_EPOCH = "2023-04-01 00:00:00"
 CV_FOLDS = 5
 
 
-def _subsystem_of_meter(meter_col):
-    expr = None
-    for name, fragment in SUBSYSTEM_METERS.items():
-        cond = F.col(meter_col).contains(fragment)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
-
-
-def _current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_before(read_table(spark, base_dir, METER_READINGS), DEFAULT_CUTOFF)
-
+def power_factors(raw: DataFrame, hours: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
+    """Mean absolute power factor of every site hour.
 
-def subsystem_energy_hourly(current: DataFrame, meters_filter=None) -> DataFrame:
-    """Hourly metered kWh per site and subsystem on the site's dense hours.
-
-    Active Power of non-main meters, interpolated by position as in the
-    hourly site table, then summed per subsystem (nulls as 0).  A site gets
-    rows for a subsystem only when it has meters of that subsystem.
+    ``pf`` is that of the chiller meters, or their mean over all hours where an
+    hour has none.  ``site_pf`` is the mean over all readings of the site.
     """
-    power = interpolated_power(current).withColumn("meter", ch.meter("channel"))
-    power = power.withColumn("subsystem", _subsystem_of_meter("meter"))
-    if meters_filter is not None:
-        power = power.withColumn("subsystem", F.when(meters_filter, F.lit("selected")))
-    power = power.where(F.col("subsystem").isNotNull())
-    hourly = power.groupBy("site_code", "subsystem", floor_hour("ts").alias("ts")).agg(
-        F.sum(F.col("value") * F.lit(ch.INTERVAL_HOURS)).alias("kwh"))
-    present = power.select("site_code", "subsystem").distinct()
-    hours = dense_hours(current.select("site_code", "ts"), ["site_code"]).join(present, "site_code")
-    return (hours.join(hourly, ["site_code", "subsystem", "ts"], "left")
-            .withColumn("kwh", F.coalesce("kwh", F.lit(0.0))))
-
-
-def chiller_power_factor(current: DataFrame, hours: DataFrame) -> DataFrame:
-    """Hourly mean |power factor| of chiller meters, gaps filled by the site mean."""
-    pf = (current.where(~ch.is_junk("channel") & (ch.measure("channel") == "Power Factor")
-                        & ch.meter("channel").contains(SUBSYSTEM_METERS["chiller"])
-                        & ~ch.meter("channel").contains("General"))
-          .groupBy("site_code", floor_hour("ts").alias("ts")).agg(F.avg(F.abs("value")).alias("pf")))
-    joined = hours.select("site_code", "ts").join(pf, ["site_code", "ts"], "left")
-    site_mean = joined.groupBy("site_code").agg(F.avg("pf").alias("pf_mean"))
-    return (joined.join(site_mean, "site_code", "left")
-            .select("site_code", "ts", F.coalesce("pf", "pf_mean").alias("pf")))
+    wanted = ~ch.is_junk("channel") & (ch.measure("channel") == "Power Factor")
+    chiller = ch.meter("channel").contains(ch.LOAD_GROUPS["chiller"]) & ~ch.is_main_meter("channel")
+    hourly = current_readings(raw.where(wanted), cutoff).groupBy("site_code", floor_hour("ts").alias("ts")).agg(
+        F.avg(F.when(chiller, F.abs("value"))).alias("chiller"), F.sum(F.abs("value")).alias("total"),
+        F.count("value").alias("n"))
+    site = Window.partitionBy("site_code")
+    return hours.select("site_code", "ts").join(hourly, ["site_code", "ts"], "left").select(
+        "site_code", "ts", F.coalesce("chiller", F.avg("chiller").over(site)).alias("pf"),
+        F.try_divide(F.sum("total").over(site), F.sum("n").over(site)).alias("site_pf"))
 
 
 def site_heat_index(sites: DataFrame, weather: DataFrame) -> DataFrame:
@@ -105,10 +70,14 @@ def site_heat_index(sites: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 class SubsystemInputs:
-    """Metered subsystem energy, drivers, heat index and chiller pf of a run."""
+    """Metered loads, drivers, power factors, prices and weather of a run.
+
+    Loads and training rows feed several branches of a plan, so they are
+    checkpointed on first use: one row per site hour, not per reading.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        self.current = materialize(_current(spark, base_dir))
+        self.raw = read_table(spark, base_dir, METER_READINGS)
         self.drivers = ops.latest_entries(read_table(spark, base_dir, OPERATIONS_LOG))
         self.sites = read_table(spark, base_dir, SITES)
         self.weather = prepare_weather_hourly(spark, base_dir)
@@ -116,22 +85,33 @@ class SubsystemInputs:
         self.heat = site_heat_index(self.sites, self.weather)
 
     @cached_property
-    def energy(self) -> DataFrame:
-        """Hourly metered kWh per site and subsystem, checkpointed on first use.
+    def loads(self) -> DataFrame:
+        """Hourly metered kWh per site, in all and per group of loads."""
+        return materialize(hourly_loads(self.raw))
 
-        Fits, features, power factors and predictions all read it, so it is
-        computed once rather than once per branch of the plan.
-        """
-        return materialize(subsystem_energy_hourly(self.current))
+    @property
+    def energy(self) -> DataFrame:
+        """Hourly metered kWh of the modelled subsystems, a row per site, subsystem and hour."""
+        rows = F.array(*[F.struct(F.lit(s).alias("subsystem"), F.col(s).alias("kwh")) for s in SUBSYSTEM_FEATURES])
+        return self.loads.select("site_code", "ts", F.inline(rows)).where(F.col("kwh").isNotNull())
 
     @cached_property
+    def power_factors(self) -> DataFrame:
+        return materialize(power_factors(self.raw, self.loads))
+
+    @property
     def chiller_pf(self) -> DataFrame:
-        chiller_hours = self.energy.where(F.col("subsystem") == "chiller")
-        return chiller_power_factor(self.current, chiller_hours)
+        """Power factor of the chiller meters; null where a site has none."""
+        return self.power_factors.select("site_code", "ts", "pf")
+
+    @property
+    def dispatch_pf(self) -> DataFrame:
+        """Power factor of the chiller meters, or of the whole site where it has none for them."""
+        return self.power_factors.select("site_code", "ts", F.coalesce("pf", "site_pf").alias("pf"))
 
     def site_hourly(self) -> DataFrame:
-        """The hourly site table built from this run's current readings."""
-        return site_hourly_from_current(self.current, self.prices, self.weather, self.sites)
+        """The hourly site table, with the kWh of each group of loads."""
+        return attach_prices_weather(self.loads, self.prices, self.weather, self.sites)
 
     def chiller_features(self) -> DataFrame:
         """Chiller rows: kwh, pf, delta, count and ``target = kwh * pf * COP``."""
@@ -165,7 +145,14 @@ class SubsystemInputs:
 
 
 def _complete(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("y").isNotNull() & F.forall("x", lambda v: v.isNotNull()))
+    """Rows without a missing value, checkpointed: means and moments both read them."""
+    return materialize(rows.where(F.col("y").isNotNull() & F.forall("x", lambda v: v.isNotNull())))
+
+
+def _with_unfitted(inputs: SubsystemInputs, results: DataFrame, count: str) -> DataFrame:
+    """Add the metered subsystems without a usable hour, with a count of 0 and nulls."""
+    metered = inputs.energy.select("site_code", "subsystem").distinct()
+    return metered.join(results, ["site_code", "subsystem"], "left").withColumn(count, F.coalesce(count, F.lit(0)))
 
 
 def fit_subsystem_models_from(inputs: SubsystemInputs) -> DataFrame:
@@ -174,7 +161,7 @@ def fit_subsystem_models_from(inputs: SubsystemInputs) -> DataFrame:
     chiller = fit_ols(_complete(inputs.chiller_training_rows()), keys, 3)
     names = F.create_map(*[x for s, f in SUBSYSTEM_FEATURES.items()
                            for x in (F.lit(s), F.array(*[F.lit(v) for v in f]))])
-    return (linear.unionByName(chiller)
+    return (_with_unfitted(inputs, linear.unionByName(chiller), "n_rows")
             .withColumn("features", names[F.col("subsystem")])
             .select("site_code", "subsystem", "intercept", "features", "coefficients", "n_rows", "mse", "r2"))
 
@@ -186,13 +173,16 @@ def fit_subsystem_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-fold cross-validated error of the subsystem models per site."""
-    inputs = SubsystemInputs(spark, base_dir)
+    return cross_validate_from(SubsystemInputs(spark, base_dir))
+
+
+def cross_validate_from(inputs: SubsystemInputs) -> DataFrame:
     fold = F.pmod(F.timestamp_diff("HOUR", F.lit(CV_EPOCH).cast("timestamp_ntz"), F.col("ts")),
                   F.lit(CV_FOLDS)).cast("int")
     keys = ["site_code", "subsystem"]
     linear = cross_validate_ols(_complete(inputs.training_rows()).withColumn("fold", fold), keys, 5)
     chiller = cross_validate_ols(_complete(inputs.chiller_training_rows()).withColumn("fold", fold), keys, 3)
-    return linear.unionByName(chiller).select(*keys, "folds", "mean_mse", "std_mse", "mean_r2")
+    return _with_unfitted(inputs, linear.unionByName(chiller), "folds").select(*keys, "folds", "mean_mse", "std_mse", "mean_r2")
 
 
 def chiller_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,29 +293,24 @@ def proxy_driver_rows(energy: DataFrame, drivers: DataFrame, seed: int = 42) ->
     site_max = energy.groupBy("site_code", "subsystem").agg(F.max("kwh").alias("ymax"))
     scaled = rows.join(site_max, ["site_code", "subsystem"]).withColumn(
         "scaled", F.try_divide(F.col("kwh"), F.nullif(F.col("ymax"), F.lit(0.0))))
-    outs = []
+    drivers_of = None
     for sub, (noise, amps) in PROXY_PRESETS.items():
-        part = scaled.where(F.col("subsystem") == sub)
+        entries = []
         for name, amp in amps.items():
             sigma = noise * PROXY_NOISE_AMPLITUDE.get(name, amp)
             v = F.greatest(F.lit(0.0), F.lit(amp) * F.col("scaled")
                            + F.lit(sigma) * gaussian_noise(seed, F.col("site_code"), F.col("ts"), F.lit(name)))
-            v = F.when(F.col("scaled").isNotNull(), v)
-            if name in PROXY_ROUNDED:
-                v = F.rint(v)
-            outs.append(part.select("site_code", "ts", "subsystem", F.lit(name).alias("driver"), v.alias("value")))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+            v = F.when(F.col("scaled").isNotNull(), F.rint(v) if name in PROXY_ROUNDED else v)
+            entries.append(F.struct(F.lit(name).alias("driver"), v.alias("value")))
+        case = F.when if drivers_of is None else drivers_of.when
+        drivers_of = case(F.col("subsystem") == sub, F.array(*entries))
+    return scaled.select("site_code", "ts", "subsystem", F.inline(drivers_of))
 
 
 def proxy_drivers(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Seeded stand-in drivers from each site's metered subsystem energy."""
-    current = _current(spark, base_dir)
-    energy = subsystem_energy_hourly(current)
-    drivers = ops.latest_entries(read_table(spark, base_dir, OPERATIONS_LOG))
-    return proxy_driver_rows(energy, drivers, seed)
+    inputs = SubsystemInputs(spark, base_dir)
+    return proxy_driver_rows(inputs.energy, inputs.drivers, seed)
 
 
 def disaggregate(y) -> dict:
@@ -345,10 +330,10 @@ def disaggregate(y) -> dict:
 
 def disaggregate_data_center_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equipment counts whose rated energy best matches the metered data centre."""
-    current = _current(spark, base_dir)
-    energy = subsystem_energy_hourly(current, meters_filter=F.col("meter").contains("Data Center"))
+    loads = hourly_loads(read_table(spark, base_dir, METER_READINGS))
     counts = disaggregate("kwh")
-    out = energy.select("site_code", "ts", "kwh", *[v.alias(k) for k, v in counts.items()])
+    out = loads.where(F.col("data_center").isNotNull()).withColumn("kwh", F.col("data_center")).select(
+        "site_code", "ts", "kwh", *[v.alias(k) for k, v in counts.items()])
     modelled = data_center_kwh("servers", "poe", "non_poe", "hdds", "ssds")
     return out.select("site_code", "ts", "servers", "poe", "non_poe", "hdds", "ssds",
                       modelled.alias("modelled"), F.col("kwh").alias("target"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.formulas import chiller_count, chiller_set_point, data_center_kwh
+from wattline.functions.formulas import DATA_CENTER_RATES, chiller_count, chiller_set_point, data_center_kwh
+from wattline.functions.times import by_band, hour_band
 from wattline.plans.weather_hourly import prepare_weather_hourly
 from wattline.sources import indicators as ind
 from wattline.sources import operations as ops
@@ -14,6 +18,15 @@ from wattline.sources.tables import (INDICATOR_PAYLOADS, LOAD_MODELS, OPERATIONS
                                      read_table)
 from wattline.sources.weather import current_weather
 
+# Fewest data-centre units in service at peak, regular and off-peak hours.
+MINIMUM_UNITS = {
+    "servers": (50, 40, 30),
+    "poe_switches": (10, 8, 6),
+    "non_poe_switches": (5, 4, 3),
+    "hdds": (100, 80, 60),
+    "ssds": (50, 40, 30),
+}
+
 
 def ingest_operations_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """One validated entry per site and hour; later entries correct earlier."""
@@ -37,6 +50,17 @@ def data_center_energy(spark: SparkSession, base_dir: str) -> DataFrame:
                       data_center_kwh("servers", "poe_switches", "non_poe_switches", "hdds", "ssds").alias("kwh"))
 
 
+def data_center_minimum_hardware(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fewest data-centre units of each hour's tariff band, and the energy of logged units beyond them."""
+    band = hour_band("hour_start")
+    least = {c: by_band(band, *units).cast("bigint") for c, units in MINIMUM_UNITS.items()}
+    surplus = [F.lit(rate) * F.when(F.col(c) > n, F.col(c) - n).when(F.col(c).isNotNull(), 0)
+               for rate, (c, n) in zip(DATA_CENTER_RATES, least.items(), strict=True)]
+    return ingest_operations_log(spark, base_dir).select(
+        "site_code", "hour_start", *[n.alias(c) for c, n in least.items()],
+        reduce(add, least.values()).alias("total_units"), reduce(add, surplus).alias("surplus_kwh"))
+
+
 def ingest_weather_daily(spark: SparkSession, base_dir: str, profile: str = "essential") -> DataFrame:
     """Current daily observation per station with the chosen column profile."""
     return current_weather(read_table(spark, base_dir, WEATHER_DAILY), profile)

@@ -622,6 +622,102 @@ SELECT site_code, CAST(ts AS DATE) AS day, count(*) AS hours,
                                           for c in (*_DRIVERS, "price_mwh", "heat_index"))}) = 0 AS valid
 FROM j GROUP BY ALL"""
 
+_MODEL_FEATURES = (
+    "power_transport_vehicles", "production_schedule", "maintenance_status", "volume_production_waste", "number_of_workers",
+    "operational_presence", "fabric_in_chamber", "testing_schedule", "workload", "standby_power_down", "lightbulbs_active",
+    "active_wall_plugs", "active_computers", "active_printers", "active_coffee_machines", "heat_index_minus_set_point",
+    "power_factor", "num_active_chiller")
+
+METER_COST_BREAKDOWN_SQL = f"""WITH {SITE_HOURLY_CTE},
+used AS (
+  SELECT f.site_code, date_trunc('month', f.ts) AS month, split_part(f.channel, '_', 1) AS meter,
+         sum(COALESCE(f.value, 0) * 0.25) AS kwh, sum(COALESCE(f.value * 0.25 * p.price1 / 1000, 0)) AS energy_cost
+  FROM power_filled f LEFT JOIN prices p ON p.ts = date_trunc('hour', f.ts) GROUP BY ALL
+),
+rows_ AS (
+  SELECT m.site_code, CAST(m.month AS DATE) AS month, c.meter, COALESCE(u.kwh, 0) AS kwh, COALESCE(u.energy_cost, 0) AS energy_cost
+  FROM (SELECT DISTINCT site_code, date_trunc('month', ts) AS month FROM site_hours) m
+  JOIN (SELECT DISTINCT site_code, meter FROM used) c USING (site_code)
+  LEFT JOIN used u ON u.site_code = m.site_code AND u.month = m.month AND u.meter = c.meter
+)
+SELECT *, energy_cost / NULLIF(sum(energy_cost) OVER (PARTITION BY site_code, month), 0) AS cost_share FROM rows_"""
+
+CONTRACTED_POWER_USE_SQL = f"""WITH {SITE_HOURLY_CTE},
+demand AS (
+  SELECT p.site_code, p.ts, COALESCE(sum(f.value), 0) AS kw
+  FROM site_pos p LEFT JOIN power_filled f USING (site_code, ts) GROUP BY ALL
+)
+SELECT d.site_code, CAST(date_trunc('month', d.ts) AS DATE) AS month, count(*) AS intervals, max(kw) AS peak_kw,
+       arg_min(d.ts, (-round(kw, 9), d.ts)) AS peak_ts, contracted_kw,
+       CASE WHEN contracted_kw IS NOT NULL THEN count(*) FILTER (WHERE kw > contracted_kw) END AS over_intervals,
+       CASE WHEN contracted_kw IS NOT NULL THEN sum(greatest(kw - contracted_kw, 0) * 0.25) END AS excess_kwh
+FROM demand d LEFT JOIN sites s USING (site_code) GROUP BY d.site_code, 2, contracted_kw"""
+
+DATA_CENTER_MINIMUM_HARDWARE_SQL = f"""WITH {OPERATIONS_CTE},
+m AS (
+  SELECT *, CASE WHEN hour(hour_start) BETWEEN 8 AND 17 THEN [50, 10, 5, 100, 50]
+                 WHEN hour(hour_start) BETWEEN 18 AND 21 THEN [40, 8, 4, 80, 40] ELSE [30, 6, 3, 60, 30] END AS least
+  FROM ops_latest
+)
+SELECT site_code, hour_start, least[1] AS servers, least[2] AS poe_switches, least[3] AS non_poe_switches,
+       least[4] AS hdds, least[5] AS ssds, list_sum(least) AS total_units,
+       CASE WHEN least(servers, poe_switches, non_poe_switches, hdds, ssds) >= 0
+              AND servers + poe_switches + non_poe_switches + hdds + ssds IS NOT NULL THEN
+         0.2111872146 * greatest(servers - least[1], 0) + 0.1748 * greatest(poe_switches - least[2], 0)
+         + 0.035 * greatest(non_poe_switches - least[3], 0) + 0.000875 * greatest(hdds - least[4], 0)
+         + 0.0007 * greatest(ssds - least[5], 0) END AS surplus_kwh
+FROM m"""
+
+PREDICT_SUBSYSTEM_LOAD_SQL = f"""WITH {SITE_HOURLY_CTE},{OPERATIONS_CTE},
+parts(subsystem, fragment) AS (VALUES ('production', 'Production'), ('air_handling', 'Air Handling'),
+                                      ('offices', 'Offices'), ('chiller', 'Chiller Group')),
+loads AS (
+  SELECT f.site_code, p.subsystem, date_trunc('hour', f.ts) AS ts, sum(COALESCE(f.value, 0) * 0.25) AS kwh
+  FROM power_filled f JOIN parts p ON contains(split_part(f.channel, '_', 1), p.fragment) GROUP BY ALL
+),
+metered AS (
+  SELECT h.site_code, s.subsystem, h.ts, COALESCE(l.kwh, 0) AS kwh
+  FROM site_hours h JOIN (SELECT DISTINCT site_code, subsystem FROM loads) s USING (site_code)
+  LEFT JOIN loads l ON l.site_code = h.site_code AND l.subsystem = s.subsystem AND l.ts = h.ts
+),
+factors AS (
+  SELECT site_code, date_trunc('hour', ts) AS ts, avg(abs(value)) AS pf FROM cur
+  WHERE NOT ({_JUNK}) AND {_MEASURE} = 'Power Factor' AND contains(split_part(channel, '_', 1), 'Chiller Group') GROUP BY ALL
+),
+hour_factor AS (
+  SELECT h.site_code, h.ts, COALESCE(f.pf, avg(f.pf) OVER (PARTITION BY h.site_code)) AS pf
+  FROM site_hours h LEFT JOIN factors f USING (site_code, ts)
+),
+entries AS (
+  SELECT o.*, o.hour_start AS ts, w.heat_index - CASE WHEN o.set_point >= 0 THEN o.set_point END AS heat_index_minus_set_point,
+         f.pf AS power_factor
+  FROM ops_latest o LEFT JOIN sites s USING (site_code)
+  LEFT JOIN weather_hourly w ON w.station_id = s.station_id AND w.ts = o.hour_start
+  LEFT JOIN hour_factor f ON f.site_code = o.site_code AND f.ts = o.hour_start
+),
+in_force AS (
+  SELECT e.site_code, e.ts, m.subsystem, m.model_id, m.intercept, m.features, m.coefficients
+  FROM entries e JOIN load_models m ON m.site_code = e.site_code AND m.valid_from <= CAST(e.ts AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY e.site_code, e.ts, m.subsystem ORDER BY m.valid_from DESC, m.version DESC) = 1
+),
+figures AS (
+  SELECT site_code, ts, name, CASE WHEN value >= 0 OR name = 'heat_index_minus_set_point' THEN value END AS value
+  FROM (SELECT site_code, ts, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _MODEL_FEATURES)} FROM entries)
+  UNPIVOT (value FOR name IN ({", ".join(_MODEL_FEATURES)}))
+),
+terms AS (SELECT * EXCLUDE (features, coefficients), unnest(features) AS name, unnest(coefficients) AS factor FROM in_force),
+predicted AS (
+  SELECT t.site_code, t.ts, t.subsystem,
+         CASE WHEN count(*) = count(f.value) THEN any_value(t.intercept) + sum(t.factor * f.value) END AS value
+  FROM terms t LEFT JOIN figures f USING (site_code, ts, name) GROUP BY ALL
+)
+SELECT e.site_code, p.subsystem, e.ts, i.model_id,
+       CASE WHEN p.subsystem = 'chiller' THEN q.value / NULLIF(3 * e.power_factor, 0) ELSE q.value END AS predicted, m.kwh AS actual
+FROM entries e CROSS JOIN parts p
+LEFT JOIN in_force i ON i.site_code = e.site_code AND i.ts = e.ts AND i.subsystem = p.subsystem
+LEFT JOIN predicted q ON q.site_code = e.site_code AND q.ts = e.ts AND q.subsystem = p.subsystem
+LEFT JOIN metered m ON m.site_code = e.site_code AND m.ts = e.ts AND m.subsystem = p.subsystem"""
+
 STREAM_PRICE_FILES_SQL = PREPARE_PRICE_ARCHIVE_SQL
 
 STREAM_OPERATIONS_UPSERT_SQL = f"WITH {OPERATIONS_CTE}\nSELECT site_code, hour_start, entry_id, entries FROM ops_latest"
@@ -721,6 +817,10 @@ REFERENCE_KEYS: dict[str, tuple[str, ...]] = {
     "rolling_origin_folds": ("site_code", "ts"),
     "dispatch_bounds": ("site_code", "ts", "control"),
     "validate_dispatch_parameters": ("site_code", "day"),
+    "meter_cost_breakdown": ("site_code", "month", "meter"),
+    "contracted_power_use": ("site_code", "month"),
+    "data_center_minimum_hardware": ("site_code", "hour_start"),
+    "predict_subsystem_load": ("site_code", "subsystem", "ts"),
     "stream_price_files": ("ts",),
     "stream_operations_upsert": ("site_code", "hour_start"),
     "stream_site_hourly_energy": ("site_code", "ts"),

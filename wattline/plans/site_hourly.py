@@ -1,20 +1,19 @@
 """Raw meter deliveries to the priced, weather-joined hourly site table.
 
-Stages (all lazy, one Spark job when the result is written):
-
-1. current value per site, channel and 15-minute slot, times before a cut-off;
-2. each site's *positions* - its distinct reading times, numbered;
-3. Active Power channels of non-main meters on every position, gaps filled
-   linearly by position;
-4. hourly energy ``sum(kW * 0.25)`` on a dense hour grid per site;
-5. day-ahead price and station heat index joined on the hour.
+1. each site's *positions* - its distinct reading times before a cut-off, numbered;
+2. current Active Power of the meters that count, on every position, gaps
+   filled linearly by position;
+3. hourly energy ``sum(kW * 0.25)`` on a dense hour grid per site, in all and
+   per group of loads;
+4. day-ahead price and station heat index joined on the hour.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions import channels as ch
@@ -24,7 +23,7 @@ from wattline.operators.resample import dense_hours
 from wattline.plans.price_archive import prepare_price_archive
 from wattline.plans.weather_hourly import prepare_weather_hourly
 from wattline.session import materialize
-from wattline.sources.meters import current_readings, readings_with_names
+from wattline.sources.meters import current_readings, reading_times
 from wattline.sources.tables import METER_READINGS, SITES, read_table
 
 #: Readings at or after this time are outside the prepared period.
@@ -32,95 +31,87 @@ DEFAULT_CUTOFF = "2023-07-01 00:00:00"
 
 SITE_HOURLY_COLUMNS = ("site_code", "ts", "kwh", "price_mwh", "energy_cost", "heat_index")
 
+#: Load groups and the meters that belong to none of them.
+LOADS = (*ch.LOAD_GROUPS, "other")
 
-def site_positions(current: DataFrame) -> DataFrame:
-    """Distinct reading times of each site, numbered from 0 in time order.
 
-    Aggregating to distinct times first keeps the ordered window small:
-    its size is bounded by the site's time span, not by its row count.
-    """
-    return add_positions(current.select("site_code", "ts").distinct(), ["site_code"])
-
-
-def channel_grid(current: DataFrame, channel_rows: DataFrame) -> DataFrame:
+def channel_grid(times: DataFrame, channel_rows: DataFrame) -> DataFrame:
     """Every selected channel of a site at every position of that site.
 
-    ``channel_rows`` holds the current rows of the selected channels; the
-    result has ``site_code, channel, ts, pos, value`` (value null where the
-    channel has no current row).
+    ``times`` has the distinct reading times of each site, so the window that
+    numbers them is bounded by the site's time span.  ``channel_rows`` holds
+    the current rows of the selected channels.  Returns ``site_code, channel,
+    ts, pos, value``, with a null value where the channel has no current row.
     """
-    positions = site_positions(current)
     chans = channel_rows.select("site_code", "channel").distinct()
-    grid = positions.join(chans, "site_code")
+    grid = add_positions(times, ["site_code"]).join(chans, "site_code")
     return grid.join(channel_rows.select("site_code", "channel", "ts", "value"),
                      ["site_code", "channel", "ts"], "left")
 
 
-def interpolated_power(current: DataFrame) -> DataFrame:
-    """Active Power of non-main meters, interpolated on the site positions."""
-    named = readings_with_names(current)
-    power = named.where((F.col("measure") == "Active Power") & ~F.col("meter").contains("General"))
-    grid = channel_grid(current, power)
+def filled_channels(raw: DataFrame, wanted, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
+    """The wanted channels on all positions of their site, gaps filled linearly by position.
+
+    Channel list and values both come from the current readings, so their four
+    columns are checkpointed, for the wanted channels only.
+    """
+    current = materialize(current_readings(raw.where(wanted), cutoff).select("site_code", "channel", "ts", "value"))
+    grid = channel_grid(reading_times(raw, cutoff), current)
     return interpolate_linear(grid, ["site_code", "channel"], ["value"], pos_col="pos")
 
 
-def hourly_energy(power: DataFrame, current: DataFrame) -> DataFrame:
-    """Hourly ``sum(kW * 0.25)`` per site on every hour of its span."""
-    hourly = (power.groupBy("site_code", floor_hour("ts").alias("ts"))
-              .agg(F.sum(F.col("value") * F.lit(ch.INTERVAL_HOURS)).alias("kwh")))
-    hours = dense_hours(current.select("site_code", "ts"), ["site_code"])
-    return (hours.join(hourly, ["site_code", "ts"], "left")
-            .withColumn("kwh", F.coalesce("kwh", F.lit(0.0))))
+def site_power(raw: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
+    """Active Power of every meter that counts, on all positions of its site."""
+    return filled_channels(raw, ch.is_load("channel"), cutoff)
 
 
-def attach_prices_weather(hourly: DataFrame, prices: DataFrame, weather: DataFrame,
-                          sites: DataFrame) -> DataFrame:
-    """Left-join price1 and the station heat index on the hour.
+def interval_kwh():
+    """Energy of one position; a null counts as 0."""
+    return F.coalesce(F.col("value"), F.lit(0.0)) * F.lit(ch.INTERVAL_HOURS)
+
+
+def hourly_loads(raw: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
+    """Metered kWh of every hour from a site's first to its last position.
+
+    ``kwh`` is the whole site; the columns of :data:`LOADS` split it by meter
+    name and are null where the site has no such meter.
+    """
+    groups = {g: ch.meter("channel").contains(fragment) for g, fragment in ch.LOAD_GROUPS.items()}
+    groups["other"] = ~reduce(or_, groups.values())
+    metered = site_power(raw, cutoff).groupBy("site_code", floor_hour("ts").alias("ts")).agg(
+        F.sum(interval_kwh()).alias("kwh"), *[F.sum(F.when(c, interval_kwh())).alias(g) for g, c in groups.items()])
+    rows = dense_hours(reading_times(raw, cutoff), ["site_code"]).join(metered, ["site_code", "ts"], "left")
+    site = Window.partitionBy("site_code")
+    return rows.withColumns({
+        "kwh": F.coalesce("kwh", F.lit(0.0)),
+        **{g: F.when(F.count(g).over(site) > 0, F.coalesce(g, F.lit(0.0))) for g in groups}})
+
+
+def attach_prices_weather(hourly: DataFrame, prices: DataFrame, weather: DataFrame, sites: DataFrame,
+                          weather_columns=("heat_index",)) -> DataFrame:
+    """Left-join price1, the energy cost and the station's weather on the hour.
 
     Prices are one row per hour and the station table one row per site,
     both far smaller than the hourly site table; AQE turns these into
     broadcast joins at run time when their measured size allows.
     """
-    station = sites.select("site_code", "station_id")
-    wx = weather.select("station_id", "ts", "heat_index")
     return (hourly.join(prices.select("ts", F.col("price1").alias("price_mwh")), "ts", "left")
-            .join(station, "site_code", "left")
-            .join(wx, ["station_id", "ts"], "left")
-            .withColumn("energy_cost", F.col("kwh") * F.col("price_mwh") / F.lit(1000.0))
-            .select(*SITE_HOURLY_COLUMNS))
-
-
-def current_before(raw: DataFrame, cutoff: str | dt.datetime | None = DEFAULT_CUTOFF) -> DataFrame:
-    """Current readings with times before ``cutoff`` (all when None)."""
-    current = current_readings(raw)
-    if cutoff is not None:
-        current = current.where(F.col("ts") < F.lit(str(cutoff)).cast("timestamp_ntz"))
-    return current
-
-
-def site_hourly_from_current(current: DataFrame, prices: DataFrame, weather: DataFrame,
-                             sites: DataFrame) -> DataFrame:
-    """The hourly site table from current readings and prepared dimensions."""
-    power = interpolated_power(current)
-    hourly = hourly_energy(power, current)
-    return attach_prices_weather(hourly, prices, weather, sites)
+            .join(sites.select("site_code", "station_id"), "site_code", "left")
+            .join(weather.select("station_id", "ts", *weather_columns), ["station_id", "ts"], "left")
+            .withColumn("energy_cost", F.col("kwh") * F.col("price_mwh") / F.lit(1000.0)).drop("station_id"))
 
 
 def site_hourly_from_tables(raw: DataFrame, prices: DataFrame, weather: DataFrame, sites: DataFrame,
-                            cutoff: str | dt.datetime | None = DEFAULT_CUTOFF) -> DataFrame:
+                            cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
     """The hourly site table from already loaded inputs."""
-    return site_hourly_from_current(current_before(raw, cutoff), prices, weather, sites)
+    return attach_prices_weather(hourly_loads(raw, cutoff), prices, weather, sites).select(*SITE_HOURLY_COLUMNS)
 
 
 def prepare_site_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Priced, weather-joined hourly energy of every site.
-
-    The current readings feed the positions, the channel list and the
-    values, so they are checkpointed once in the shared checkpoint folder.
-    """
-    current = materialize(current_before(read_table(spark, base_dir, METER_READINGS)))
-    return site_hourly_from_current(current, prepare_price_archive(spark, base_dir),
-                                    prepare_weather_hourly(spark, base_dir), read_table(spark, base_dir, SITES))
+    """Priced, weather-joined hourly energy of every site."""
+    return site_hourly_from_tables(
+        read_table(spark, base_dir, METER_READINGS), prepare_price_archive(spark, base_dir),
+        prepare_weather_hourly(spark, base_dir), read_table(spark, base_dir, SITES))
 
 
 def with_calendar_features(hourly: DataFrame) -> DataFrame:
@@ -130,5 +121,5 @@ def with_calendar_features(hourly: DataFrame) -> DataFrame:
 
 def hourly_calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar features for every site and hour of the hourly site table."""
-    hourly = prepare_site_hourly(spark, base_dir).select("site_code", "ts")
-    return with_calendar_features(hourly)
+    times = reading_times(read_table(spark, base_dir, METER_READINGS), DEFAULT_CUTOFF)
+    return with_calendar_features(dense_hours(times, ["site_code"]))

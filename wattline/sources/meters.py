@@ -49,24 +49,35 @@ def classify_deliveries(raw: DataFrame) -> DataFrame:
                          delivery_status().alias("status"))
 
 
-def current_readings(raw: DataFrame) -> DataFrame:
+def wanted_time(before: str | None = None):
+    """True for a parsed ``ts``, if given one before ``before``."""
+    return F.col("ts").isNotNull() if before is None else F.col("ts") < F.lit(before).cast("timestamp_ntz")
+
+
+def reading_times(raw: DataFrame, before: str | None = None) -> DataFrame:
+    """Distinct reading times of each site."""
+    times = raw.select("site_code", parse_reading_time("time_text").alias("ts")).groupBy("site_code", "ts")
+    return times.agg(F.max(wanted_time(before)).alias("wanted")).where("wanted").select("site_code", "ts")
+
+
+def current_readings(raw: DataFrame, before: str | None = None) -> DataFrame:
     """Merge deliveries into one current value per site, channel and time.
 
-    Rows whose time does not parse are left out.  ``deliveries`` counts the
+    Rows whose time does not parse, or is not before ``before``, are left out.  ``deliveries`` counts the
     distinct ids of the slot.  The aggregate is order-free, so merging the
     same deliveries again, split or reordered, yields the same table.
     """
     # Copies of a delivery collapse in a map-side hash aggregate first, so a
     # delivery repeated a million times costs one row per task; the slot
-    # aggregate then sees each distinct delivery once.  Unparseable rows form
-    # null-time groups dropped through an aggregate output: a filter on the
-    # grouping key itself would be pushed into the scan and re-run the parse.
+    # aggregate then sees each distinct delivery once.  Unwanted times are
+    # dropped through an aggregate output: a filter on the grouping key itself
+    # would be pushed into the scan and re-run the parse.
     deliveries = (with_parsed_time(raw).groupBy(*SLOT, "reading_id")
                   .agg(F.first("value").alias("value"), F.max("received_at").alias("received_at"),
-                       F.max(F.col("ts").isNotNull()).alias("parsed")))
+                       F.max(wanted_time(before)).alias("wanted")))
     latest = F.max_by(F.struct("value", "reading_id", "received_at"),
                       F.struct("received_at", "reading_id"))
-    return (deliveries.where(F.col("parsed")).groupBy(*SLOT)
+    return (deliveries.where(F.col("wanted")).groupBy(*SLOT)
             .agg(latest.alias("cur"), F.count("*").alias("deliveries"))
             .select(*SLOT, "cur.value", "cur.reading_id", "cur.received_at", "deliveries"))
 

@@ -18,6 +18,7 @@ WEATHER_DAILY = "weather_daily"
 MARKET_FILE_LINES = "market_file_lines"
 INDICATOR_PAYLOADS = "indicator_payloads"
 LOAD_MODELS = "load_models"
+SITE_EXPORT_LINES = "site_export_lines"
 
 _TS = T.TimestampNTZType()
 
@@ -68,6 +69,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.IntegerType()),
         T.StructField("line", T.StringType()),
     ]),
+    SITE_EXPORT_LINES: T.StructType([
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]),
     INDICATOR_PAYLOADS: T.StructType([
         T.StructField("payload_id", T.LongType()),
         T.StructField("endpoint", T.StringType()),

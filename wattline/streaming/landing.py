@@ -101,5 +101,7 @@ def run_operations_upsert(spark: SparkSession, landing_dir: str, state_dir: str,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     start_available_now(reader.parquet(landing_dir), operations_sink(state_dir), checkpoint)
-    return spark.read.parquet(f"{state_dir}/current").select(
+    figures = [f for f in SCHEMAS[OPERATIONS_LOG].fields if f.name in ("site_code", "hour_start", "entry_id", *ops.FIGURES)]
+    current = T.StructType([*figures, T.StructField("entries", T.LongType()), T.StructField("day", T.DateType())])
+    return spark.read.schema(current).parquet(f"{state_dir}/current").select(
         "site_code", "hour_start", "entry_id", "entries", *ops.FIGURES)

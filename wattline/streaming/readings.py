@@ -103,7 +103,8 @@ def run_site_hourly_energy(spark: SparkSession, landing_dir: str, state_dir: str
     """Process the landed deliveries and return the hourly energy table."""
     stream = read_deliveries(spark, landing_dir, files_per_batch)
     start_available_now(stream, site_hourly_energy_sink(state_dir), checkpoint)
-    return spark.read.parquet(f"{state_dir}/hourly").select("site_code", "ts", "kwh", "slots", "late")
+    hourly = "site_code string, day date, ts timestamp_ntz, kwh double, slots long, late long"
+    return spark.read.schema(hourly).parquet(f"{state_dir}/hourly").select("site_code", "ts", "kwh", "slots", "late")
 
 
 LEDGER_SCHEMA = T.StructType([
@@ -151,5 +152,6 @@ def run_reading_quality(spark: SparkSession, landing_dir: str, state_dir: str, c
     """Process the landed deliveries and return the quality counts table."""
     stream = read_deliveries(spark, landing_dir, files_per_batch)
     start_available_now(stream, reading_quality_sink(state_dir), checkpoint)
-    return spark.read.parquet(f"{state_dir}/quality").select(
+    counts = "site_code string, day date, rows long, repeats long, ok long, bad_time long, junk_channel long, no_value long"
+    return spark.read.schema(counts).parquet(f"{state_dir}/quality").select(
         "site_code", "day", "rows", "repeats", "ok", "bad_time", "junk_channel", "no_value")
