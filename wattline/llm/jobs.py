@@ -48,7 +48,7 @@ def good_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def near_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents without the lines that an earlier line repeats to the word, or to one word."""
+    """All documents without the lines that an earlier line repeats to the word, or nearly so."""
     return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents"))
 
 
