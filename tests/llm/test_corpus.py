@@ -75,6 +75,19 @@ def test_fingerprints_tell_likeness(spark):
     assert 0.6 < found[1].like < 1 and found[2].like < 0.05
 
 
+def test_likeness_counts_what_agrees_between_edits():
+    rng = random.Random(6)
+    text = words(rng, 1000)
+    edited = text
+    for at in range(200, len(text), 500):
+        edited = edited[:at] + rng.choice(["", "new ", "XY"]) + edited[at + 3:]
+    prints = [fingerprints.fingerprint(t) for t in (text, edited, words(rng, 1000), "a" * 3000, "a" * 1500 + "b" + "a" * 1600, "", "a")]
+    assert 0.7 < fingerprints.likeness(prints[0], prints[1]) < 1
+    assert fingerprints.likeness(prints[0], prints[2]) < 0.05
+    assert fingerprints.likeness(prints[3], prints[4]) > 0.8
+    assert fingerprints.likeness(prints[5], prints[6]) == 0
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(7)
