@@ -56,6 +56,16 @@ def test_slot_maps_are_versioned_and_move_few_slots(spark, tmp_path):
     assert sharding.load_slot_map(spark, str(tmp_path), 0) == (0, first)
 
 
+def test_few_documents_move_when_the_corpus_grows(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [(i, words(rng, rng.randrange(60)), None, None) for i in range(2200)]
+    path = str(tmp_path / "map")
+    before, after = ({r.doc_id: r.shard for r in sharding.shard_documents(
+        spark.createDataFrame(some, DOCS), 8, 512, path).collect()} for some in (rows[:2000], rows))
+    assert sum(before[i] != after[i] for i in before) < 200
+    assert sharding.load_slot_map(spark, path)[0] == 1
+
+
 def test_prefix_hashes_answer_spans_and_extensions():
     rng = random.Random(4)
     a = words(rng, 30_000)

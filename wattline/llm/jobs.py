@@ -21,9 +21,9 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, base_dir, "documents"))
 
 
-def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Eight shards of nearly equal bytes."""
-    return sharding.shard_documents(read_table(spark, base_dir, "documents"), shards=8)
+def shard_documents(spark: SparkSession, base_dir: str, map_path: str | None = None) -> DataFrame:
+    """Eight shards of nearly equal bytes, by the slot map kept in ``map_path`` if one is named."""
+    return sharding.shard_documents(read_table(spark, base_dir, "documents"), shards=8, map_path=map_path)
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 SLOTS = 4096
@@ -84,6 +85,25 @@ def load_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
     return version, {r.virtual_slot: r.shard for r in saved.where(F.col("version") == version).collect()}
 
 
+def next_slot_map(spark: SparkSession, path: str, loads: dict[int, tuple[int, int]], shards: int, slots: int) -> dict[int, int]:
+    """Rebalance the latest saved map for new loads, or build the first one, and save it as the next version."""
+    try:
+        version, slot_map = load_slot_map(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        version, slot_map = None, {}
+    if version is None:
+        version, slot_map = -1, build_slot_map(loads, shards, slots)
+    elif len(slot_map) != slots or max(slot_map.values()) >= shards:
+        raise ValueError(f"the map in {path} has {len(slot_map)} slots on {max(slot_map.values()) + 1} shards; "
+                         f"it can't serve {slots} slots on {shards} shards")
+    else:
+        slot_map = rebalance(slot_map, loads, shards)
+    save_slot_map(spark, slot_map, version + 1, path)
+    return slot_map
+
+
 def place_records(records: DataFrame, slot_map: dict[int, int], loads: dict[int, tuple[int, int]]) -> DataFrame:
     """Add each record's shard and its gapless place (``slot``) within the shard.
 
@@ -102,9 +122,12 @@ def place_records(records: DataFrame, slot_map: dict[int, int], loads: dict[int,
             .withColumn("slot", F.col("first_place") + F.col("rank") - 1).drop("first_place", "rank"))
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, slots: int = SLOTS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 8, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """Place all documents into shards of nearly equal bytes.
 
+    With ``map_path``, the slot map saved there is rebalanced and saved as a new
+    version, so that few documents move when the corpus has grown.
+
     Returns doc_id, size, text_crc32, law, shard, slot, grown_shard and
     virtual_slot.  The law is ``bytes``; ``grown_shard`` belongs to placement
     by key alone and is null.  Repeated rows are placed one by one; an empty
@@ -112,6 +135,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, slots: int = SLOTS) -> Dat
     """
     records = sized_records(docs, slots)
     loads = slot_loads(records)
-    placed = place_records(records, build_slot_map(loads, shards, slots), loads)
+    slot_map = next_slot_map(docs.sparkSession, map_path, loads, shards, slots) if map_path else build_slot_map(loads, shards, slots)
+    placed = place_records(records, slot_map, loads)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
