@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.llm import exact_dedup, line_dedup, mixing, packing, quality, sharding, simhash, \
-    substring_dedup
+from wattline.llm import embedding_dedup, exact_dedup, line_dedup, mixing, packing, quality, resampling, sharding, simhash, \
+    substring_dedup, token_alignment
 from wattline.llm.common import read_table
 
 
@@ -56,3 +56,20 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the passages of 400 bytes or more that appear anywhere else."""
     left = substring_dedup.remove_repeats(read_table(spark, base_dir, "documents"), length=400, keep_first=False)
     return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in every document."""
+    return token_alignment.align_tokens(read_table(spark, base_dir, "documents"), *(
+        os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn with a preference for those like the benchmark's texts."""
+    drawn = resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), percent=25)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return embedding_dedup.near_vectors(read_table(spark, base_dir, "embeddings"), cosine=0.98)
