@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, chain
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +35,7 @@ from wattline.session import scratch_path
 #: From a space to the next one that follows something else than white space.
 WORD = re.compile(r" \s*(?:\S+(?:[^\S ]\s*)?)*")
 #: Words that a task remembers, and the length up to which it does.
-REMEMBERED, SHORT = 200_000, 64
+REMEMBERED, SHORT = 500_000, 64
 #: Links in a block of documents; a longer document is a block of its own.
 BLOCK_LINKS = 1_000_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -59,6 +61,8 @@ def byte_letters() -> dict[str, int]:
 
 def align(ids_a: list[int], ids_b: list[int], sizes_a: list[int], sizes_b: list[int]) -> Aligned:
     """Groups between common ends, and the pairs of overlapping tokens."""
+    if len(ids_a) == 1 or len(ids_b) == 1:  # only the last end is common
+        return Aligned(len(ids_a), len(ids_b), [(ids_a, ids_b)], [(a, b) for a in ids_a for b in ids_b])
     ends_a, ends_b = list(accumulate(sizes_a)), list(accumulate(sizes_b))
     place_a = {end: i for i, end in enumerate(ends_a, 1)}
     place_b = {end: i for i, end in enumerate(ends_b, 1)}
@@ -76,13 +80,15 @@ def align(ids_a: list[int], ids_b: list[int], sizes_a: list[int], sizes_b: list[
 
 def written(groups: list[tuple[list[int], list[int]]]) -> str:
     """Groups as text: ids with commas, the two sides with a bar, groups with semicolons."""
-    return ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+    return ";".join([f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else f"{','.join(map(str, a))}|{','.join(map(str, b))}"
+                     for a, b in groups])
 
 
 class Aligner:
     """Aligns a byte-level BPE (A) with a SentencePiece BPE that adds a space in front (B)."""
 
     def __init__(self, byte_file: str, piece_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
         self.a = Tokenizer.from_file(byte_file)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
@@ -112,13 +118,14 @@ class Aligner:
         return out
 
     def summaries(self, text: str | None) -> list[tuple] | None:
-        """For each word the four counts, the groups as text and the links as numbers; null if any word has no alignment."""
+        """For each word its token counts as one number, its groups as text and its links; null if any word has no alignment."""
         words = self.words(text)
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set(words) - self.known.keys())
-        fresh = {word: found and (found.n_a, found.n_b, len(found.groups), len(found.links), written(found.groups),
-                                  [a << 32 | b for a, b in found.links]) for word, found in zip(new, self.align_words(new), strict=True)}
+        new = [w for w in set(words) if w not in self.known]
+        fresh = {word: found and (found.n_a << 32 | found.n_b, written(found.groups).encode(),
+                                  array("q", [a << 32 | b for a, b in found.links]).tobytes())
+                 for word, found in zip(new, self.align_words(new), strict=True)}
         self.known.update((w, f) for w, f in fresh.items() if len(w) <= SHORT)
         found = [fresh[w] if w in fresh else self.known[w] for w in words]
         return None if None in found else found
@@ -163,9 +170,9 @@ def unpacked(data: bytes) -> np.ndarray:
 def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Blocks of documents with their counts, their distinct pairs of ids and each document's links as places among these."""
 
-    def block(rows: list[dict], links: list[list[int]]) -> pa.RecordBatch:
-        sizes = [len(part) for part in links if part]
-        pairs, place = np.unique(np.fromiter(chain.from_iterable(links), np.int64, sum(sizes)), return_inverse=True)
+    def block(rows: list[dict], links: list[bytes]) -> pa.RecordBatch:
+        sizes = [len(part) // 8 for part in links if part]
+        pairs, place = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         return record_batches([
             ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), *[(c, pa.int64()) for c in COUNTS], ("groups_sha256", pa.string())])), [rows]),
@@ -177,11 +184,12 @@ def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = both.summaries(text.as_py()) or []
-                counts = [sum(w[i] for w in words) for i in range(4)]
-                digest = hashlib.sha256(";".join([w[4] for w in words]).encode()).hexdigest() if words else ""
-                rows.append({"doc_id": doc_id, **dict(zip(COUNTS, counts, strict=True)), "groups_sha256": digest})
-                links.append(list(chain.from_iterable([w[5] for w in words])))
-                held += counts[3]
+                n_a, n_b = divmod(sum([w[0] for w in words]), 1 << 32)
+                groups, linked = b";".join([w[1] for w in words]), b"".join([w[2] for w in words])
+                rows.append({"doc_id": doc_id, "n_a": n_a, "n_b": n_b, "n_groups": groups.count(b"|"), "n_links": len(linked) // 8,
+                             "groups_sha256": hashlib.sha256(groups).hexdigest() if words else ""})
+                links.append(linked)
+                held += len(linked) // 8
                 if held >= BLOCK_LINKS:
                     yield block(rows, links)
                     rows, links, held = [], [], 0
