@@ -32,3 +32,12 @@ def test_weather_price_model_and_dispatch_outputs(spark, scratch):
     jobs.run_dispatch(spark, base, scratch)
     assert spark.read.parquet(f"{scratch}/dispatch/hourly").count() > 0
     assert spark.read.parquet(f"{scratch}/evaluation/totals").count() > 0
+
+
+def test_next_day_plan_says_why_hours_have_no_setting(spark, scratch):
+    jobs.run_next_day_plan(spark, data_dir("sf0.001"), scratch)
+    status = {(r.site_code, r.ts): r.status for r in spark.read.parquet(f"{scratch}/next_day_status").collect()}
+    plan = spark.read.parquet(f"{scratch}/next_day_plan").groupBy("site_code", "ts").agg(F.count("setting").alias("n")).collect()
+    assert len(plan) == len(status) and all(r.n == 0 or status[r.site_code, r.ts] == "optimal" for r in plan)
+    forecasts = spark.read.parquet(f"{scratch}/driver_forecasts")
+    assert forecasts.select("site_code", "ts").distinct().count() == len(plan)

@@ -1,7 +1,7 @@
 """End-to-end savings backtest: models, driver forecasts, dispatch, savings.
 
 1. the hourly site table and the fitted subsystem models, materialised;
-2. driver forecasts from rolling 24-hour backtests, aligned per hour;
+2. driver forecasts, each day from the days before it, aligned per hour;
 3. the dispatch parameter table: forecast drivers, actual heat index and
    price, chiller power factor, gaps filled by position;
 4. the cost-optimal dispatch under the fitted models; metered load without a
@@ -17,7 +17,7 @@ from pyspark.sql import Window
 
 from wattline.operators.ordered import add_positions, interpolate_linear
 from wattline.plans.dispatch import evaluate_from, optimize_hours, savings_totals
-from wattline.plans.forecasts import align_forecasts, driver_backtest
+from wattline.plans.forecasts import align_forecasts, daily_driver_forecasts
 from wattline.plans.models import SubsystemInputs, fit_subsystem_models_from
 from wattline.session import materialize
 from wattline.sources import operations as ops
@@ -43,7 +43,7 @@ def assemble_parameters(forecasts: DataFrame, hourly: DataFrame, chiller_pf: Dat
 def assemble_dispatch_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly dispatch parameters from forecast drivers, heat index and price."""
     inputs = SubsystemInputs(spark, base_dir)
-    forecasts = align_forecasts(driver_backtest(read_table(spark, base_dir, OPERATIONS_LOG)))
+    forecasts = align_forecasts(daily_driver_forecasts(read_table(spark, base_dir, OPERATIONS_LOG)))
     return assemble_parameters(forecasts, inputs.site_hourly(), inputs.dispatch_pf)
 
 
@@ -81,7 +81,7 @@ def savings_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = SubsystemInputs(spark, base_dir)
     hourly = materialize(inputs.site_hourly())
     models = materialize(fitted_model_table(fit_subsystem_models_from(inputs)))
-    forecasts = align_forecasts(driver_backtest(read_table(spark, base_dir, OPERATIONS_LOG)))
+    forecasts = align_forecasts(daily_driver_forecasts(read_table(spark, base_dir, OPERATIONS_LOG)))
     params = materialize(assemble_parameters(forecasts, hourly, inputs.dispatch_pf))
     drivers = params.select("site_code", F.col("ts").alias("hour_start"), *ops.DRIVER_SERIES)
     modelled = inputs.energy.join(models.select("site_code", "subsystem").distinct(), ["site_code", "subsystem"])

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from wattline.functions.times import floor_hour
 from wattline.operators import totals
-from wattline.plans import billing
+from wattline.plans import billing, next_day
 from wattline.plans import dispatch as dispatch_plans
 from wattline.plans import models as model_plans
 from wattline.plans.price_archive import prepare_price_archive, write_price_archive
 from wattline.plans.reports import daily_cost
-from wattline.plans.next_day import plan_next_day_dispatch
 from wattline.plans.site_hourly import DEFAULT_CUTOFF, with_calendar_features
 from wattline.plans.site_wide import site_hourly_wide
 from wattline.sources.exports import ingest_site_exports
@@ -112,9 +111,13 @@ def run_dispatch(spark: SparkSession, input_dir: str, output_dir: str) -> None:
 
 
 def run_next_day_plan(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Plan the coming day; write the hourly settings by site and planned day."""
-    (plan_next_day_dispatch(spark, input_dir).withColumn("day", F.to_date("ts")).write.mode("overwrite")
-     .options(**_DYNAMIC).partitionBy("site_code", "day").parquet(f"{output_dir}/next_day_plan"))
+    """Plan the coming day; write by site and planned day the settings, each hour's status and the forecasts behind them."""
+    day = next_day.NextDay(spark, input_dir)
+    tables = {"next_day_plan": day.plan(), "next_day_status": day.optimum.select("site_code", "ts", "status", "total_kwh"),
+              "driver_forecasts": day.forecasts}
+    for name, rows in tables.items():
+        (rows.withColumn("day", F.to_date("ts")).write.mode("overwrite").options(**_DYNAMIC)
+         .partitionBy("site_code", "day").parquet(f"{output_dir}/{name}"))
 
 
 def run_load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> None:

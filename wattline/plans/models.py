@@ -49,7 +49,7 @@ def power_factors(raw: DataFrame, hours: DataFrame, cutoff: str | None = DEFAULT
     """Mean absolute power factor of every site hour.
 
     ``pf`` is that of the chiller meters, or their mean over all hours where an
-    hour has none.  ``site_pf`` is the mean over all readings of the site.
+    hour has none; ``read_pf`` leaves those null.  ``site_pf`` is the mean over all readings of the site.
     """
     wanted = ~ch.is_junk("channel") & (ch.measure("channel") == "Power Factor")
     chiller = ch.meter("channel").contains(ch.LOAD_GROUPS["chiller"]) & ~ch.is_main_meter("channel")
@@ -58,7 +58,7 @@ def power_factors(raw: DataFrame, hours: DataFrame, cutoff: str | None = DEFAULT
         F.count("value").alias("n"))
     site = Window.partitionBy("site_code")
     return hours.select("site_code", "ts").join(hourly, ["site_code", "ts"], "left").select(
-        "site_code", "ts", F.coalesce("chiller", F.avg("chiller").over(site)).alias("pf"),
+        "site_code", "ts", F.coalesce("chiller", F.avg("chiller").over(site)).alias("pf"), F.col("chiller").alias("read_pf"),
         F.try_divide(F.sum("total").over(site), F.sum("n").over(site)).alias("site_pf"))
 
 

@@ -2,44 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.times import at_hour
 from wattline.operators import dispatch as D
 from wattline.plans.dispatch import optimize_hours
+from wattline.plans.forecasts import align_forecasts, next_day_forecasts, next_day_hours
 from wattline.plans.models import SubsystemInputs
-from wattline.sources import operations as ops
+from wattline.session import materialize
 from wattline.sources.tables import LOAD_MODELS, read_table
 
-#: Days of history that a forecast prefers.
-RECENT_DAYS = 28
 
+def forecast_figures(forecasts: DataFrame, hours: DataFrame) -> DataFrame:
+    """Expected operating figures of every planned hour, one column each; null for a figure that was never logged."""
+    figures = align_forecasts(forecasts)
+    return hours.select("site_code", "ts").join(figures, ["site_code", "ts"], "left").withColumnRenamed("ts", "hour_start")
 
-def next_day_hours(loads: DataFrame) -> DataFrame:
-    """The 24 hours of the day after each site's last metered hour."""
-    days = loads.groupBy("site_code").agg(F.date_add(F.to_date(F.max("ts")), 1).alias("day"))
-    return days.select("site_code", "day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")) \
-        .withColumn("ts", at_hour("day", F.col("hour")))
 
+class NextDay:
+    """Forecasts and cheapest settings of each site's coming day.
 
-def forecast_figures(drivers: DataFrame, hours: DataFrame) -> DataFrame:
-    """Expected operating figures of every planned hour.
-
-    A figure is its mean at the same hour of the same weekday over the last four
-    weeks; failing that, at the same hour of any recent day, then of any day, then
-    over all hours.  Only entries for times before the planned day count.
+    ``optimum`` says of every hour whether its parameters are valid and
+    feasible (``status``); its settings are null where they aren't.
     """
-    past = drivers.join(hours.select("site_code", "day").distinct(), "site_code") \
-        .where(F.to_date("hour_start") < F.col("day")) \
-        .withColumns({"age": F.datediff("day", F.to_date("hour_start")), "hour": F.hour("hour_start")})
-    recent = F.col("age") <= RECENT_DAYS
-    usual = past.groupBy("site_code", "hour").agg(*[
-        F.coalesce(F.avg(F.when(recent & (F.col("age") % 7 == 0), F.col(c))), F.avg(F.when(recent, F.col(c))), F.avg(c))
-        .alias(c) for c in ops.DRIVER_SERIES])
-    site = Window.partitionBy("site_code")
-    return hours.join(usual, ["site_code", "hour"], "left").select(
-        "site_code", F.col("ts").alias("hour_start"), *[F.coalesce(c, F.avg(c).over(site)).alias(c) for c in ops.DRIVER_SERIES])
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        inputs = SubsystemInputs(spark, base_dir)
+        hours = next_day_hours(inputs.loads)
+        self.priced = (hours.join(inputs.prices.select("ts", F.col("price1").alias("price_mwh")), "ts", "left")
+                       .join(inputs.heat, ["site_code", "ts"], "left"))
+        self.forecasts = materialize(next_day_forecasts(inputs, hours))
+        usual_pf = inputs.dispatch_pf.groupBy("site_code").agg(F.avg("pf").alias("pf"))
+        self.optimum = optimize_hours(self.priced, forecast_figures(self.forecasts, hours),
+                                      hours.join(usual_pf, "site_code").select("site_code", "ts", "pf"),
+                                      read_table(spark, base_dir, LOAD_MODELS))
+
+    def plan(self) -> DataFrame:
+        """One row per hour and control, with its limits and setting."""
+        known = F.col("price_mwh").isNotNull() & F.col("heat_index").isNotNull()
+        limits = D.bounds(F.col("ts"), F.col("price_mwh"), F.col("heat_index"))
+        rows = F.array(*[F.struct(F.lit(c).alias("control"), F.when(known, lower).alias("lower"),
+                                  F.when(known, upper).alias("upper"), F.col(c).alias("setting"))
+                         for c, (lower, upper) in limits.items()])
+        return (self.priced.join(self.optimum.select("site_code", "ts", *D.CONTROLS), ["site_code", "ts"], "left")
+                .select("site_code", "ts", "price_mwh", F.inline(rows))
+                .select("site_code", "ts", "control", "price_mwh", "lower", "upper", "setting"))
 
 
 def plan_next_day_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,19 +55,4 @@ def plan_next_day_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     Limits need the hour's published price and heat index.  A setting is null
     where the hour has no optimum, as without a model or any logged figure.
     """
-    inputs = SubsystemInputs(spark, base_dir)
-    hours = next_day_hours(inputs.loads)
-    priced = (hours.join(inputs.prices.select("ts", F.col("price1").alias("price_mwh")), "ts", "left")
-              .join(inputs.heat, ["site_code", "ts"], "left"))
-    usual_pf = inputs.dispatch_pf.groupBy("site_code").agg(F.avg("pf").alias("pf"))
-    optimum = optimize_hours(priced, forecast_figures(inputs.drivers, hours),
-                             hours.join(usual_pf, "site_code").select("site_code", "ts", "pf"),
-                             read_table(spark, base_dir, LOAD_MODELS))
-    known = F.col("price_mwh").isNotNull() & F.col("heat_index").isNotNull()
-    limits = D.bounds(F.col("ts"), F.col("price_mwh"), F.col("heat_index"))
-    rows = F.array(*[F.struct(F.lit(c).alias("control"), F.when(known, lower).alias("lower"),
-                              F.when(known, upper).alias("upper"), F.col(c).alias("setting"))
-                     for c, (lower, upper) in limits.items()])
-    return (priced.join(optimum.select("site_code", "ts", *D.CONTROLS), ["site_code", "ts"], "left")
-            .select("site_code", "ts", "price_mwh", F.inline(rows))
-            .select("site_code", "ts", "control", "price_mwh", "lower", "upper", "setting"))
+    return NextDay(spark, base_dir).plan()
