@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wattline.functions import channels as ch
 from wattline.functions.times import is_unpadded, parse_reading_time
 from wattline.operators import cleaning, profile, totals
-from wattline.operators.ordered import interpolate_linear
+from wattline.operators.gaps import fill_channels
+from wattline.operators.ordered import add_positions
 from wattline.operators.resample import resample_hourly as resample_channels
-from wattline.plans.site_hourly import channel_grid
 from wattline.session import materialize
 from wattline.streaming.tables import merge_partitions
 from wattline.sources import meters
@@ -97,9 +97,8 @@ def resample_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def interpolate_channel_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every channel on every position of its site, gaps filled by position."""
     current = _current_shared(spark, base_dir)
-    grid = channel_grid(current.select("site_code", "ts").distinct(), current)
-    filled = interpolate_linear(grid, CHANNEL_KEYS, ["value"], pos_col="pos", flag_col="filled")
-    return filled.select("site_code", "channel", "ts", "value", "filled")
+    positions = materialize(add_positions(current.select("site_code", "ts").distinct(), ["site_code"]))
+    return fill_channels(current, positions).select("site_code", "channel", "ts", "value", "filled")
 
 
 # -- power-factor cleaning -------------------------------------------------

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wattline.functions import channels as ch
 from wattline.functions.times import calendar_features, floor_hour
-from wattline.operators.ordered import add_positions, interpolate_linear
+from wattline.operators.gaps import fill_channels
+from wattline.operators.ordered import add_positions
 from wattline.operators.resample import dense_hours
 from wattline.plans.price_archive import prepare_price_archive
 from wattline.plans.weather_hourly import prepare_weather_hourly
@@ -35,34 +36,24 @@ SITE_HOURLY_COLUMNS = ("site_code", "ts", "kwh", "price_mwh", "energy_cost", "he
 LOADS = (*ch.LOAD_GROUPS, "other")
 
 
-def channel_grid(times: DataFrame, channel_rows: DataFrame) -> DataFrame:
-    """Every selected channel of a site at every position of that site.
-
-    ``times`` has the distinct reading times of each site, so the window that
-    numbers them is bounded by the site's time span.  ``channel_rows`` holds
-    the current rows of the selected channels.  Returns ``site_code, channel,
-    ts, pos, value``, with a null value where the channel has no current row.
-    """
-    chans = channel_rows.select("site_code", "channel").distinct()
-    grid = add_positions(times, ["site_code"]).join(chans, "site_code")
-    return grid.join(channel_rows.select("site_code", "channel", "ts", "value"),
-                     ["site_code", "channel", "ts"], "left")
+def site_positions(raw: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
+    """Each site's distinct reading times, numbered from 0 in ``pos``: at most one row per site and quarter-hour."""
+    return materialize(add_positions(reading_times(raw, cutoff), ["site_code"]))
 
 
-def filled_channels(raw: DataFrame, wanted, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
+def filled_channels(raw: DataFrame, wanted, positions: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
     """The wanted channels on all positions of their site, gaps filled linearly by position.
 
     Channel list and values both come from the current readings, so their four
     columns are checkpointed, for the wanted channels only.
     """
     current = materialize(current_readings(raw.where(wanted), cutoff).select("site_code", "channel", "ts", "value"))
-    grid = channel_grid(reading_times(raw, cutoff), current)
-    return interpolate_linear(grid, ["site_code", "channel"], ["value"], pos_col="pos")
+    return fill_channels(current, positions)
 
 
-def site_power(raw: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
+def site_power(raw: DataFrame, positions: DataFrame | None = None, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
     """Active Power of every meter that counts, on all positions of its site."""
-    return filled_channels(raw, ch.is_load("channel"), cutoff)
+    return filled_channels(raw, ch.is_load("channel"), positions or site_positions(raw, cutoff), cutoff)
 
 
 def interval_kwh():
@@ -78,9 +69,10 @@ def hourly_loads(raw: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFra
     """
     groups = {g: ch.meter("channel").contains(fragment) for g, fragment in ch.LOAD_GROUPS.items()}
     groups["other"] = ~reduce(or_, groups.values())
-    metered = site_power(raw, cutoff).groupBy("site_code", floor_hour("ts").alias("ts")).agg(
+    positions = site_positions(raw, cutoff)
+    metered = site_power(raw, positions, cutoff).groupBy("site_code", floor_hour("ts").alias("ts")).agg(
         F.sum(interval_kwh()).alias("kwh"), *[F.sum(F.when(c, interval_kwh())).alias(g) for g, c in groups.items()])
-    rows = dense_hours(reading_times(raw, cutoff), ["site_code"]).join(metered, ["site_code", "ts"], "left")
+    rows = dense_hours(positions, ["site_code"]).join(metered, ["site_code", "ts"], "left")
     site = Window.partitionBy("site_code")
     return rows.withColumns({
         "kwh": F.coalesce("kwh", F.lit(0.0)),
