@@ -82,6 +82,13 @@ def current_readings(raw: DataFrame, before: str | None = None) -> DataFrame:
             .select(*SLOT, "cur.value", "cur.reading_id", "cur.received_at", "deliveries"))
 
 
+def latest_slot(df: DataFrame) -> DataFrame:
+    """The latest delivery of each slot, from deliveries that carry their ``day``."""
+    latest = F.max_by(F.struct("value", "received_at", "reading_id"), F.struct("received_at", "reading_id"))
+    return (df.groupBy("site_code", "day", "channel", "ts").agg(latest.alias("s"))
+            .select("site_code", "day", "channel", "ts", "s.value", "s.received_at", "s.reading_id"))
+
+
 def merge_current_readings(existing_deliveries: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of raw deliveries into a landed delivery ledger.
 

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 
 from wattline.functions import channels as ch
 from wattline.functions.times import floor_hour
-from wattline.sources.meters import delivery_status, with_parsed_time
+from wattline.sources.meters import delivery_status, latest_slot, with_parsed_time
 from wattline.sources.tables import METER_READINGS, SCHEMAS
-from wattline.streaming.tables import merge_partitions, read_or_empty, start_available_now
+from wattline.streaming.tables import merge_partitions, read_or_empty, start_available_now, write_partitions
 
 #: Deliveries later than this after the end of their hour are not used.
 LATENESS_LIMIT_HOURS = 2
@@ -53,12 +53,6 @@ def _power_deliveries(batch: DataFrame) -> DataFrame:
     return power.withColumns({"hour": hour, "day": F.to_date(hour), "is_late": F.col("received_at") > limit})
 
 
-def _latest_slot(df: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("value", "received_at", "reading_id"), F.struct("received_at", "reading_id"))
-    return (df.groupBy("site_code", "day", "channel", "ts").agg(latest.alias("s"))
-            .select("site_code", "day", "channel", "ts", "s.value", "s.received_at", "s.reading_id"))
-
-
 def hourly_from_state(slots: DataFrame, late: DataFrame) -> DataFrame:
     """Hourly kWh, current slots and late deliveries per site and hour."""
     used = slots.groupBy("site_code", "day", floor_hour("ts").alias("ts")).agg(
@@ -83,15 +77,14 @@ def site_hourly_energy_sink(state_dir: str):
         try:
             used = rows.where(~F.col("is_late")).select(*SLOT_SCHEMA.fieldNames())
             late = rows.where(F.col("is_late")).select(*LATE_SCHEMA.fieldNames())
-            merge_partitions(used, slots_path, SITE_DAY, _latest_slot)
+            merge_partitions(used, slots_path, SITE_DAY, latest_slot)
             merge_partitions(late, late_path, SITE_DAY,
                              lambda df: df.dropDuplicates(["site_code", "hour", "reading_id"]))
             touched = used.select(*SITE_DAY).unionByName(late.select(*SITE_DAY)).distinct()
             slots = read_or_empty(spark, slots_path, SLOT_SCHEMA).join(touched, SITE_DAY, "left_semi")
             lates = read_or_empty(spark, late_path, LATE_SCHEMA).join(touched, SITE_DAY, "left_semi")
             hourly = hourly_from_state(slots, lates).checkpoint(eager=True)
-            (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*SITE_DAY).parquet(hourly_path))
+            write_partitions(hourly, hourly_path, *SITE_DAY)
         finally:
             rows.unpersist()
 
@@ -141,8 +134,7 @@ def reading_quality_sink(state_dir: str):
         merged = merge_partitions(rows, ledger_path, SITE_DAY,
                                   lambda df: df.dropDuplicates(["batch_id", "reading_id"]))
         quality = quality_from_ledger(merged).checkpoint(eager=True)
-        (quality.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*SITE_DAY).parquet(out_path))
+        write_partitions(quality, out_path, *SITE_DAY)
 
     return sink
 

@@ -21,14 +21,26 @@ from pyspark.sql import types as T
 from wattline.session import checkpoint_dir
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The table at ``path``, or an empty frame with ``schema`` if absent."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def write_partitions(rows: DataFrame, path: str, *partition_cols: str) -> None:
+    """Overwrite the partitions that ``rows`` has, and no others.
+
+    Rows are first dealt by partition, so that a partition has one file unless it
+    is large; those that exceed a file are split.
+    """
+    (rows.hint("rebalance", *[F.col(c) for c in partition_cols]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
+
+
 def merge_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str],
                      rebuild: Callable[[DataFrame], DataFrame], touched: DataFrame | None = None,
                      tombstone_col: str | None = None) -> DataFrame:
@@ -55,8 +67,7 @@ def merge_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str],
                 if f.name not in partition_cols]
         merged = merged.unionByName(emptied.select(*partition_cols, *fill))
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    write_partitions(merged, path, *partition_cols)
     return merged.where(F.col(tombstone_col).isNotNull()) if tombstone_col else merged
 
 
