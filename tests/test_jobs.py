@@ -16,6 +16,11 @@ def test_prepare_sites_writes_tables_and_manifest(spark, scratch):
     assert hourly.groupBy("site_code", "ts").count().where("count > 1").count() == 0
     manifest = spark.read.parquet(f"{scratch}/column_manifest")
     assert manifest.where(F.col("unit") == "kW").count() > 0
+    site = hourly.first().site_code
+    wide = spark.read.parquet(f"{scratch}/site_hourly_wide/site_code={site}")
+    energies = [c for c in wide.columns if c.endswith("_Active Energy (kWh)")]
+    assert energies and not {"measures", "measure_values"} & set(wide.columns)
+    assert wide.where(F.abs(sum(F.col(f"`{c}`") for c in energies) - F.col("kwh")) > 1e-6).count() == 0
     detail = spark.read.parquet(f"{scratch}/meter_hourly")
     assert detail.where(F.col("meter").contains("General")).count() == 0
 

@@ -13,20 +13,19 @@ from pyspark.sql import functions as F
 
 from wattline.functions.times import floor_hour
 from wattline.operators import totals
-from wattline.plans import billing, next_day
+from wattline.plans import billing, market_prices, next_day
 from wattline.plans import dispatch as dispatch_plans
 from wattline.plans import models as model_plans
 from wattline.plans.price_archive import prepare_price_archive, write_price_archive
-from wattline.plans.reports import daily_cost
-from wattline.plans.site_hourly import DEFAULT_CUTOFF, with_calendar_features
-from wattline.plans.site_wide import site_hourly_wide
+from wattline.plans.reports import daily_cost, ground_truth_hourly
+from wattline.plans.site_hourly import DEFAULT_CUTOFF, backfill_site_history, with_calendar_features
+from wattline.plans.site_wide import site_hourly_wide, write_site_tables
 from wattline.sources.exports import ingest_site_exports
 from wattline.plans.weather_hourly import prepare_weather_hourly, write_weather_hourly
 from wattline.session import materialize
 from wattline.sources.meters import current_readings, readings_with_names
 from wattline.sources.models import save_models
-
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+from wattline.streaming.tables import write_partitions
 
 
 def column_manifest(current: DataFrame) -> DataFrame:
@@ -73,12 +72,9 @@ def run_prepare_sites(spark: SparkSession, input_dir: str, output_dir: str) -> N
     inputs = model_plans.SubsystemInputs(spark, input_dir)
     hourly = inputs.site_hourly()
     current = materialize(current_readings(inputs.raw, DEFAULT_CUTOFF))
-    (site_hourly_wide(spark, input_dir).write.mode("overwrite").options(**_DYNAMIC)
-     .partitionBy("site_code").parquet(f"{output_dir}/site_hourly_wide"))
-    (with_calendar_features(hourly).write.mode("overwrite").options(**_DYNAMIC)
-     .partitionBy("site_code").parquet(f"{output_dir}/site_hourly"))
-    (meter_hourly_detail(current).write.mode("overwrite").options(**_DYNAMIC)
-     .partitionBy("site_code").parquet(f"{output_dir}/meter_hourly"))
+    write_site_tables(site_hourly_wide(spark, input_dir), f"{output_dir}/site_hourly_wide")
+    write_partitions(with_calendar_features(hourly), f"{output_dir}/site_hourly", "site_code")
+    write_partitions(meter_hourly_detail(current), f"{output_dir}/meter_hourly", "site_code")
     column_manifest(current).write.mode("overwrite").parquet(f"{output_dir}/column_manifest")
 
 
@@ -100,11 +96,9 @@ def run_dispatch(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     optimum = run.optimum = materialize(run.optimum)
     dispatch_plans.write_dispatch(optimum, f"{output_dir}/dispatch")
     hourly = run.hourly = materialize(run.hourly)
-    (hourly.write.mode("overwrite").options(**_DYNAMIC).partitionBy("site_code")
-     .parquet(f"{output_dir}/ground_truth/hourly"))
+    write_partitions(hourly, f"{output_dir}/ground_truth/hourly", "site_code")
     daily_cost(hourly).write.mode("overwrite").parquet(f"{output_dir}/ground_truth/daily")
-    (run.settings_and_energies().write.mode("overwrite").options(**_DYNAMIC).partitionBy("site_code")
-     .parquet(f"{output_dir}/evaluation/hourly"))
+    write_partitions(run.settings_and_energies(), f"{output_dir}/evaluation/hourly", "site_code")
     evaluation = dispatch_plans.evaluate_from(optimum, hourly)
     evaluation.write.mode("overwrite").parquet(f"{output_dir}/evaluation/daily")
     dispatch_plans.savings_totals(evaluation).write.mode("overwrite").parquet(f"{output_dir}/evaluation/totals")
@@ -116,14 +110,13 @@ def run_next_day_plan(spark: SparkSession, input_dir: str, output_dir: str) -> N
     tables = {"next_day_plan": day.plan(), "next_day_status": day.optimum.select("site_code", "ts", "status", "total_kwh"),
               "driver_forecasts": day.forecasts}
     for name, rows in tables.items():
-        (rows.withColumn("day", F.to_date("ts")).write.mode("overwrite").options(**_DYNAMIC)
-         .partitionBy("site_code", "day").parquet(f"{output_dir}/{name}"))
+        write_partitions(rows.withColumn("day", F.to_date("ts")), f"{output_dir}/{name}", "site_code", "day")
 
 
 def run_load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Load the archived CSV exports; write their readings by site and day."""
-    (ingest_site_exports(spark, input_dir).withColumn("day", F.to_date("ts")).write.mode("overwrite")
-     .options(**_DYNAMIC).partitionBy("site_code", "day").parquet(f"{output_dir}/export_readings"))
+    write_partitions(ingest_site_exports(spark, input_dir).withColumn("day", F.to_date("ts")), f"{output_dir}/export_readings",
+                     "site_code", "day")
 
 
 def run_bill_reports(spark: SparkSession, input_dir: str, output_dir: str) -> None:
@@ -131,5 +124,15 @@ def run_bill_reports(spark: SparkSession, input_dir: str, output_dir: str) -> No
     reports = {"meter_cost": billing.meter_cost_breakdown, "contracted_power": billing.contracted_power_use,
                "restated_months": billing.restate_month_close}
     for name, report in reports.items():
-        (report(spark, input_dir).write.mode("overwrite").options(**_DYNAMIC).partitionBy("site_code")
-         .parquet(f"{output_dir}/{name}"))
+        write_partitions(report(spark, input_dir), f"{output_dir}/{name}", "site_code")
+
+
+def run_market_prices(spark: SparkSession, input_dir: str, output_dir: str, landing_dir: str | None = None) -> None:
+    """Write the price series of all sources by year, read from ``landing_dir`` if the market files lie there."""
+    market_prices.write_market_prices(market_prices.complete_market_prices(spark, input_dir, landing_dir), f"{output_dir}/market_prices")
+
+
+def run_site_history(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the archived and live hours of every site as one table, and the ground truth of the evaluation period."""
+    write_partitions(backfill_site_history(spark, input_dir), f"{output_dir}/site_history", "site_code")
+    write_partitions(ground_truth_hourly(spark, input_dir), f"{output_dir}/ground_truth_hourly", "site_code")

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.times import day_grid, floor_month, hour_band
+from wattline.operators.align import align_tables
 from wattline.operators.ordered import log_difference, scale_by_max
 from wattline.operators.profile import first_rows
-from wattline.plans.site_hourly import prepare_site_hourly
+from wattline.plans.models import SubsystemInputs
+from wattline.plans.site_hourly import LOADS, SITE_HOURLY_COLUMNS, prepare_site_hourly
+from wattline.sources import operations as ops
 
 #: Evaluation period of the savings report: [start, end).
 EVAL_START = "2023-06-01"
@@ -94,3 +97,18 @@ def scale_consumption_by_max(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly consumption of each site divided by the site's maximum."""
     hourly = prepare_site_hourly(spark, base_dir).select("site_code", "ts", "kwh")
     return scale_by_max(hourly, ["site_code"], "kwh").select("site_code", "ts", "scaled")
+
+
+def ground_truth_hourly(spark: SparkSession, base_dir: str, start: str = EVAL_START, end: str = EVAL_END) -> DataFrame:
+    """What each site used, paid and logged in every hour of the evaluation period.
+
+    Aligns the priced hourly table, the metered loads and the operations log.
+    """
+    inputs = SubsystemInputs(spark, base_dir)
+    tables = [
+        inputs.site_hourly().select(*SITE_HOURLY_COLUMNS),
+        inputs.loads.select("site_code", "ts", *[F.col(g).alias(f"{g}_kwh") for g in LOADS]),
+        inputs.drivers.select("site_code", F.col("hour_start").alias("ts"), *ops.FIGURES)]
+    inside = (F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+    # hours that are only logged have no energy
+    return align_tables([t.where(inside) for t in tables], ["site_code", "ts"]).where(F.col("kwh").isNotNull())

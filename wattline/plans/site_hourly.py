@@ -24,7 +24,8 @@ from wattline.operators.resample import dense_hours
 from wattline.plans.price_archive import prepare_price_archive
 from wattline.plans.weather_hourly import prepare_weather_hourly
 from wattline.session import materialize
-from wattline.sources.meters import current_readings, reading_times
+from wattline.sources.exports import ingest_site_exports
+from wattline.sources.meters import current_readings, reading_times, wanted_time
 from wattline.sources.tables import METER_READINGS, SITES, read_table
 
 #: Readings at or after this time are outside the prepared period.
@@ -62,15 +63,20 @@ def interval_kwh():
 
 
 def hourly_loads(raw: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
-    """Metered kWh of every hour from a site's first to its last position.
+    """Metered kWh of every hour from a site's first to its last position, by group of loads."""
+    positions = site_positions(raw, cutoff)
+    return metered_hours(site_power(raw, positions, cutoff), positions)
+
+
+def metered_hours(power: DataFrame, positions: DataFrame) -> DataFrame:
+    """Hourly kWh of filled Active Power on a site's positions.
 
     ``kwh`` is the whole site; the columns of :data:`LOADS` split it by meter
     name and are null where the site has no such meter.
     """
     groups = {g: ch.meter("channel").contains(fragment) for g, fragment in ch.LOAD_GROUPS.items()}
     groups["other"] = ~reduce(or_, groups.values())
-    positions = site_positions(raw, cutoff)
-    metered = site_power(raw, positions, cutoff).groupBy("site_code", floor_hour("ts").alias("ts")).agg(
+    metered = power.groupBy("site_code", floor_hour("ts").alias("ts")).agg(
         F.sum(interval_kwh()).alias("kwh"), *[F.sum(F.when(c, interval_kwh())).alias(g) for g, c in groups.items()])
     rows = dense_hours(positions, ["site_code"]).join(metered, ["site_code", "ts"], "left")
     site = Window.partitionBy("site_code")
@@ -106,6 +112,23 @@ def prepare_site_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
         prepare_weather_hourly(spark, base_dir), read_table(spark, base_dir, SITES))
 
 
+def backfill_site_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly site table with the hours of the archived exports ahead of the live ones.
+
+    Both are filled on their own.  ``source`` is ``archive`` or ``live``; where both
+    have an hour, the live one counts.
+    """
+    exports = materialize(ingest_site_exports(spark, base_dir).where(wanted_time(DEFAULT_CUTOFF)))
+    positions = materialize(add_positions(exports.select("site_code", "ts").distinct(), ["site_code"]))
+    loads = metered_hours(fill_channels(exports.where(ch.is_load("channel")), positions), positions)
+    archive = attach_prices_weather(loads, prepare_price_archive(spark, base_dir), prepare_weather_hourly(spark, base_dir),
+                                    read_table(spark, base_dir, SITES))
+    live = materialize(prepare_site_hourly(spark, base_dir))
+    rows = live.withColumn("source", F.lit("live")).unionByName(
+        archive.join(live, ["site_code", "ts"], "left_anti").select(*SITE_HOURLY_COLUMNS, F.lit("archive").alias("source")))
+    return rows.select("site_code", "ts", "source", "kwh", "price_mwh", "energy_cost", "heat_index")
+
+
 def with_calendar_features(hourly: DataFrame) -> DataFrame:
     """Append the weekend flag and cyclic hour/month/weekday/day encodings."""
     return hourly.withColumns(calendar_features("ts"))

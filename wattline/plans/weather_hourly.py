@@ -10,6 +10,7 @@ from wattline.functions.times import hour_grid
 from wattline.operators.ordered import forward_fill, interpolate_linear
 from wattline.sources.tables import WEATHER_DAILY, read_table
 from wattline.sources.weather import current_weather
+from wattline.streaming.tables import write_partitions
 
 INTERPOLATED = ("humidity", "precip", "windspeed", "uvindex")
 WEATHER_HOURLY_COLUMNS = ("station_id", "ts", "temp", "humidity", "precip", "windspeed", "uvindex",
@@ -54,4 +55,4 @@ def prepare_weather_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_weather_hourly(hourly: DataFrame, path: str) -> None:
     """Write the hourly weather table, one folder per station."""
-    hourly.write.mode("overwrite").partitionBy("station_id").parquet(path)
+    write_partitions(hourly, path, "station_id")

@@ -13,7 +13,7 @@ import re
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,17 @@ def file_stem(suffix_pattern: str = r"\.[^.]*$"):
     return F.regexp_replace(name, suffix_pattern, "")
 
 
+def read_file_lines(spark: SparkSession, directory: str) -> DataFrame:
+    """Every line of every file of a folder: file_name, line_no (from 1) and line, without the line feed.
+
+    Files are read by the tasks, large ones in several; the driver opens none.
+    """
+    rows = spark.read.option("lineSep", "\n").text(directory).select(
+        file_stem("$").alias("file_name"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    return rows.select("file_name", F.row_number().over(Window.partitionBy("path").orderBy("block", "row")).alias("line_no"), "line")
+
+
 def _by_header(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
     groups: dict[str, list[str]] = defaultdict(list)
     for f in files:
