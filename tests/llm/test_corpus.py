@@ -178,3 +178,11 @@ def test_chat_round_trip(spark):
         assert [tuple(t) for t in found[conv].turns] == [(role, text) for _, role, text in own]
         assert found[conv].learned == [text for _, role, text in own if role == "assistant"]
     assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
+def test_without_labels_the_classifier_keeps_all(spark):
+    docs = spark.createDataFrame([(1, "one text", "a", "en"), (2, None, None, None), (3, "xx " * 500, "a", "en")], DOCS)
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    good = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert quality.keep_good(docs, none).count() == quality.keep_good(docs, good).count() == 3
+    assert quality.keep_good(docs.limit(0), none).count() == 0

@@ -66,6 +66,8 @@ def _features(texts: list[bytes], words: dict[bytes, int]) -> np.ndarray:
 def fit(texts: list[bytes], bad: np.ndarray, most_words: int = 300) -> LinearModel:
     """Pick the words that tell bad texts from good ones, then fit a ridge-penalised logistic model."""
     bad = bad.astype(bool)
+    if not bad.any():  # without an example no text can be told to be bad
+        return LinearModel({}, np.zeros(len(shape(b"", set()))), -30.0)
     seen, seen_bad = Counter(), Counter()
     for data, is_bad in zip(texts, bad, strict=True):
         found = words_of(data)
@@ -154,7 +156,8 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, strength:
 
     The host is ``source`` and the path below it ``lang``; nulls are groups of
     their own.  A null text counts as empty.  A document is rejected when either
-    probability reaches one half.  Repeated rows are scored alike.
+    probability reaches one half.  Repeated rows are scored alike.  Without labels
+    of bad documents all are kept.
     """
     scored = materialize(score(docs, train(docs, labels, sample)))
     for evidence in ("junk", "toxic"):
