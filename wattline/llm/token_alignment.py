@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -26,8 +25,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
 
 from wattline.llm.common import record_batches
 from wattline.session import scratch_path
@@ -35,7 +34,7 @@ from wattline.session import scratch_path
 #: From a space to the next one that follows something else than white space.
 WORD = re.compile(r" \s*(?:\S+(?:[^\S ]\s*)?)*")
 #: Words that a task remembers, and the length up to which it does.
-REMEMBERED, SHORT = 500_000, 64
+REMEMBERED, SHORT = 350_000, 64
 #: Links in a block of documents; a longer document is a block of its own.
 BLOCK_LINKS = 1_000_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -43,6 +42,10 @@ BLOCK_SCHEMA = ("docs array<struct<doc_id: long, n_a: long, n_b: long, n_groups:
                 "pairs array<long>, times array<long>, links binary")
 
 
+#: How byte-level vocabularies part a text before they merge bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Aligned(NamedTuple):
     """Aligned tokens of one word or text."""
 
@@ -88,15 +91,17 @@ class Aligner:
     """Aligns a byte-level BPE (A) with a SentencePiece BPE that adds a space in front (B)."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True
+        with open(byte_file, encoding="utf-8") as f:
+            told = json.load(f)
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        if json.loads(self.a.to_str())["pre_tokenizer"]["type"] != "ByteLevel" or any(re.search("[^\u2581]\u2581", p) for p in pieces):
-            raise ValueError("tokens may not run from one word into the next")
-        letters = byte_letters()
-        self.bytes_a = {i: bytes(letters.get(c, 0) for c in t) for t, i in self.a.get_vocab().items()}
+        letters, vocabulary = byte_letters(), told["model"]["vocab"]
+        special = {t["id"] for t in told["added_tokens"]}
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in told["model"]["merges"]]
+        if told["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged) or any(re.search("[^\u2581]\u2581", p) for p in pieces):
+            raise ValueError("ids must follow the order of merges, and tokens may not run from one word into the next")
+        self.bytes_a = {i: bytes(letters[c] for c in t) for t, i in vocabulary.items() if i not in special}
+        self.a = tiktoken.Encoding("byte-level", pat_str=PARTS, mergeable_ranks={t: i for i, t in self.bytes_a.items()}, special_tokens={})
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)]
         self.known: dict[str, tuple | None] = {}
 
@@ -110,11 +115,11 @@ class Aligner:
     def align_words(self, words: list[str]) -> list[Aligned | None]:
         """Each word's alignment; null where the tokens' bytes aren't those of the word."""
         out = []
-        for word, a, b in zip(words, self.a.encode_batch(words, add_special_tokens=False),
-                              self.b.encode([w[1:] for w in words], num_threads=1), strict=True):
-            parts_a, parts_b = [self.bytes_a[i] for i in a.ids], [self.bytes_b[i] for i in b]
+        for word, b in zip(words, self.b.encode([w[1:] for w in words], num_threads=1), strict=True):
+            a = self.a.encode_ordinary(word)
+            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
             same = b"".join(parts_a) == b"".join(parts_b) == word.encode("utf-8", "surrogatepass")
-            out.append(align(a.ids, b, list(map(len, parts_a)), list(map(len, parts_b))) if same else None)
+            out.append(align(a, b, list(map(len, parts_a)), list(map(len, parts_b))) if same else None)
         return out
 
     def summaries(self, text: str | None) -> list[tuple] | None:
