@@ -7,7 +7,7 @@ unparseable times, junk headers and repeated keys.
 import pytest
 
 from support import compare_frames, data_dir, duck
-from wattline.plans import (billing, dispatch, forecasts, meter_quality, models, operations, price_archive, reports,
+from wattline.plans import (billing, dispatch, forecasts, meter_quality, models, operations, outages, price_archive, reports,
                             site_hourly, weather_hourly)
 from wattline.plans.reference_sql import REFERENCE_KEYS, reference_sql
 
@@ -61,6 +61,7 @@ JOBS = {
     "validate_dispatch_parameters": dispatch.validate_dispatch_parameters,
     "meter_cost_breakdown": billing.meter_cost_breakdown,
     "contracted_power_use": billing.contracted_power_use,
+    "meter_outages": outages.meter_outages,
     "data_center_minimum_hardware": operations.data_center_minimum_hardware,
     "predict_subsystem_load": models.predict_subsystem_load,
 }

@@ -16,6 +16,7 @@ from wattline.operators import totals
 from wattline.plans import billing, market_prices, next_day
 from wattline.plans import dispatch as dispatch_plans
 from wattline.plans import models as model_plans
+from wattline.plans.outages import meter_outages
 from wattline.plans.price_archive import prepare_price_archive, write_price_archive
 from wattline.plans.reports import daily_cost, ground_truth_hourly
 from wattline.plans.site_hourly import DEFAULT_CUTOFF, backfill_site_history, with_calendar_features
@@ -24,7 +25,7 @@ from wattline.sources.exports import ingest_site_exports
 from wattline.plans.weather_hourly import prepare_weather_hourly, write_weather_hourly
 from wattline.session import materialize
 from wattline.sources.meters import current_readings, readings_with_names
-from wattline.sources.models import save_models
+from wattline.sources.models import save_models, stored_models
 from wattline.streaming.tables import write_partitions
 
 
@@ -90,9 +91,12 @@ def run_models(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     model_plans.cross_validate_from(inputs).write.mode("overwrite").parquet(f"{output_dir}/cv_scores")
 
 
-def run_dispatch(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Optimise the dispatch; write hourly controls, daily cost, evaluation and totals."""
-    run = dispatch_plans.DispatchRun(spark, input_dir)
+def run_dispatch(spark: SparkSession, input_dir: str, output_dir: str, models_path: str | None = None) -> None:
+    """Optimise the dispatch; write hourly controls, daily cost, evaluation and totals.
+
+    ``models_path`` names a table of load models published since those of the input.
+    """
+    run = dispatch_plans.DispatchRun(spark, input_dir, stored_models(spark, input_dir, models_path))
     optimum = run.optimum = materialize(run.optimum)
     dispatch_plans.write_dispatch(optimum, f"{output_dir}/dispatch")
     hourly = run.hourly = materialize(run.hourly)
@@ -120,9 +124,9 @@ def run_load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> No
 
 
 def run_bill_reports(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Write the cost per meter, the use of contracted power and the restated months."""
+    """Write the cost per meter, the use of contracted power, the restated months and the outages."""
     reports = {"meter_cost": billing.meter_cost_breakdown, "contracted_power": billing.contracted_power_use,
-               "restated_months": billing.restate_month_close}
+               "restated_months": billing.restate_month_close, "meter_outages": meter_outages}
     for name, report in reports.items():
         write_partitions(report(spark, input_dir), f"{output_dir}/{name}", "site_code")
 

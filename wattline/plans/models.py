@@ -38,6 +38,8 @@ SUBSYSTEM_FEATURES = {
     "chiller": ("heat_index_minus_set_point", "power_factor", "num_active_chiller"),
 }
 
+MODEL_KEYS = ["site_code", "subsystem"]
+
 LINEAR_SUBSYSTEMS = ("production", "air_handling", "offices")
 
 #: Fold of a row for cross-validation: whole hours since this time, mod 5.
@@ -143,6 +145,17 @@ class SubsystemInputs:
         return f.select("site_code", F.lit("chiller").alias("subsystem"), "ts", F.col("target").alias("y"),
                         F.array("delta", "pf", F.col("num_active_chiller").cast("double")).alias("x"))
 
+    @cached_property
+    def complete_rows(self) -> tuple[tuple[DataFrame, int], ...]:
+        """Usable training rows and their number of features: linear subsystems, then chillers."""
+        return (_complete(self.training_rows()), 5), (_complete(self.chiller_training_rows()), 3)
+
+
+def feature_names():
+    """Names of the features of the row's ``subsystem``, in model order."""
+    return F.create_map(*[x for s, f in SUBSYSTEM_FEATURES.items()
+                          for x in (F.lit(s), F.array(*[F.lit(v) for v in f]))])[F.col("subsystem")]
+
 
 def _complete(rows: DataFrame) -> DataFrame:
     """Rows without a missing value, checkpointed: means and moments both read them."""
@@ -156,13 +169,9 @@ def _with_unfitted(inputs: SubsystemInputs, results: DataFrame, count: str) -> D
 
 
 def fit_subsystem_models_from(inputs: SubsystemInputs) -> DataFrame:
-    keys = ["site_code", "subsystem"]
-    linear = fit_ols(_complete(inputs.training_rows()), keys, 5)
-    chiller = fit_ols(_complete(inputs.chiller_training_rows()), keys, 3)
-    names = F.create_map(*[x for s, f in SUBSYSTEM_FEATURES.items()
-                           for x in (F.lit(s), F.array(*[F.lit(v) for v in f]))])
+    linear, chiller = (fit_ols(rows, MODEL_KEYS, k) for rows, k in inputs.complete_rows)
     return (_with_unfitted(inputs, linear.unionByName(chiller), "n_rows")
-            .withColumn("features", names[F.col("subsystem")])
+            .withColumn("features", feature_names())
             .select("site_code", "subsystem", "intercept", "features", "coefficients", "n_rows", "mse", "r2"))
 
 
@@ -176,13 +185,21 @@ def cross_validate_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return cross_validate_from(SubsystemInputs(spark, base_dir))
 
 
+def validation_fold():
+    """Fold of a training row, by its hour."""
+    return F.pmod(F.timestamp_diff("HOUR", F.lit(CV_EPOCH).cast("timestamp_ntz"), F.col("ts")), F.lit(CV_FOLDS)).cast("int")
+
+
+def validation_scores(inputs: SubsystemInputs) -> DataFrame:
+    """Cross-validated error of every site and subsystem with a usable hour."""
+    linear, chiller = (cross_validate_ols(rows.withColumn("fold", validation_fold()), MODEL_KEYS, k)
+                       for rows, k in inputs.complete_rows)
+    return linear.unionByName(chiller)
+
+
 def cross_validate_from(inputs: SubsystemInputs) -> DataFrame:
-    fold = F.pmod(F.timestamp_diff("HOUR", F.lit(CV_EPOCH).cast("timestamp_ntz"), F.col("ts")),
-                  F.lit(CV_FOLDS)).cast("int")
-    keys = ["site_code", "subsystem"]
-    linear = cross_validate_ols(_complete(inputs.training_rows()).withColumn("fold", fold), keys, 5)
-    chiller = cross_validate_ols(_complete(inputs.chiller_training_rows()).withColumn("fold", fold), keys, 3)
-    return _with_unfitted(inputs, linear.unionByName(chiller), "folds").select(*keys, "folds", "mean_mse", "std_mse", "mean_r2")
+    return _with_unfitted(inputs, validation_scores(inputs), "folds").select(
+        *MODEL_KEYS, "folds", "mean_mse", "std_mse", "mean_r2")
 
 
 def chiller_model_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -653,6 +653,24 @@ SELECT d.site_code, CAST(date_trunc('month', d.ts) AS DATE) AS month, count(*) A
        CASE WHEN contracted_kw IS NOT NULL THEN sum(greatest(kw - contracted_kw, 0) * 0.25) END AS excess_kwh
 FROM demand d LEFT JOIN sites s USING (site_code) GROUP BY d.site_code, 2, contracted_kw"""
 
+METER_OUTAGES_SQL = f"""WITH {SITE_HOURLY_CTE},
+read_ AS (SELECT DISTINCT site_code, time_bucket(INTERVAL 15 MINUTE, ts) AS q FROM site_pos),
+quarters AS (SELECT site_code, unnest(generate_series(min(q), max(q), INTERVAL 15 MINUTE)) AS q FROM read_ GROUP BY 1),
+known AS (SELECT DISTINCT site_code, channel, time_bucket(INTERVAL 15 MINUTE, ts) AS q FROM power WHERE value IS NOT NULL),
+filled AS (
+  SELECT f.site_code, channel, time_bucket(INTERVAL 15 MINUTE, f.ts) AS q, sum(COALESCE(value, 0) * 0.25) AS kwh,
+         sum(COALESCE(value * 0.25 * price1 / 1000, 0)) AS cost
+  FROM power_filled f LEFT JOIN prices p ON p.ts = date_trunc('hour', f.ts) GROUP BY ALL
+),
+missing AS (
+  SELECT site_code, channel, q, q - INTERVAL 15 MINUTE * row_number() OVER (PARTITION BY site_code, channel ORDER BY q) AS run
+  FROM quarters JOIN (SELECT DISTINCT site_code, channel FROM power) USING (site_code) ANTI JOIN known USING (site_code, channel, q)
+)
+SELECT site_code, channel, min(q) AS from_ts, max(q) AS to_ts, count(*) AS quarters, count(*) FILTER (WHERE read_q IS NULL) AS unread_quarters,
+       COALESCE(sum(kwh), 0) AS filled_kwh, COALESCE(sum(cost), 0) AS filled_cost
+FROM (SELECT m.*, r.q AS read_q, kwh, cost FROM missing m LEFT JOIN read_ r USING (site_code, q) LEFT JOIN filled USING (site_code, channel, q))
+GROUP BY site_code, channel, run"""
+
 DATA_CENTER_MINIMUM_HARDWARE_SQL = f"""WITH {OPERATIONS_CTE},
 m AS (
   SELECT *, CASE WHEN hour(hour_start) BETWEEN 8 AND 17 THEN [50, 10, 5, 100, 50]
@@ -819,6 +837,7 @@ REFERENCE_KEYS: dict[str, tuple[str, ...]] = {
     "validate_dispatch_parameters": ("site_code", "day"),
     "meter_cost_breakdown": ("site_code", "month", "meter"),
     "contracted_power_use": ("site_code", "month"),
+    "meter_outages": ("site_code", "channel", "from_ts"),
     "data_center_minimum_hardware": ("site_code", "hour_start"),
     "predict_subsystem_load": ("site_code", "subsystem", "ts"),
     "stream_price_files": ("ts",),

@@ -33,7 +33,7 @@ def price_files_sink(state_dir: str):
         spark = batch.sparkSession
         files = P.price_files(batch)
         batch_top = files.groupBy("file_day").agg(F.max("version").alias("version"))
-        known = read_or_empty(spark, versions_path, VERSION_SCHEMA).withColumnRenamed("version", "known")
+        known = read_or_empty(spark, versions_path, VERSION_SCHEMA).groupBy("file_day").agg(F.max("version").alias("known"))
         winners = (batch_top.join(known, "file_day", "left")
                    .where(F.col("known").isNull() | (F.col("version") >= F.col("known")))
                    .select("file_day", "version"))
@@ -49,9 +49,8 @@ def price_files_sink(state_dir: str):
 
         winner_years = winners.select(F.year("file_day").cast("int").alias("year"))
         merge_partitions(fresh, prices_path, ["year"], rebuild, touched=winner_years, tombstone_col="ts")
-        versions = (read_or_empty(spark, versions_path, VERSION_SCHEMA).unionByName(winners)
-                    .groupBy("file_day").agg(F.max("version").alias("version"))).checkpoint(eager=True)
-        versions.write.mode("overwrite").parquet(versions_path)
+        # only added to, so that a stop at any time leaves what was known before
+        winners.coalesce(1).write.mode("append").parquet(versions_path)
 
     return sink
 
