@@ -217,7 +217,7 @@ def removable_starts(docs: DataFrame, length: int, keep_first: bool, together: i
         F.col("first.doc_id").alias("id"), F.struct("hash", "first.start", "first.size", "copies", "kinds").alias("s")) \
         .groupBy("id").agg(F.collect_list("s").alias("open"))  # at most the stretches of one document
     data = F.col("data")
-    texts = materialize(
+    texts = (
         docs.join(open_, F.col("doc_id") == F.col("id")).select("doc_id", "data", F.explode("open").alias("s"))
         .select("s.hash", "doc_id", "s.start", "s.copies", F.substring(data, F.col("s.start") + 1, F.col("s.size") + length - 1)
                 .alias("data"), (F.col("s.kinds") > together).alias("spread")))
@@ -273,8 +273,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("data"))
-    runs = removable_starts(docs, length, keep_first, together).groupBy(F.col("doc_id").alias("id")).agg(
+    # Whole texts are shuffled once: all joins below read them by id in the same form, so Spark reuses the exchange.
+    named = docs.where("doc_id is not null")
+    runs = removable_starts(named, length, keep_first, together).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("start", "size")).alias("runs"))  # at most the positions of one document
-    return docs.join(runs, F.col("doc_id") == F.col("id"), "left").select("doc_id", "data", "runs").mapInArrow(
+    rows = named.join(runs, F.col("doc_id") == F.col("id"), "left").select("doc_id", "data", "runs")
+    nameless = docs.where("doc_id is null").withColumn("runs", F.lit(None).cast("array<struct<start: int, size: int>>"))
+    # the first part of a union keeps its column aliases, which would make the exchange of the second differ
+    return nameless.unionByName(rows).mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, spans array<struct<start: int, stop: int>>, "
                       "kept_sha256 string, kept binary")
