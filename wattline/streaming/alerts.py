@@ -72,4 +72,5 @@ def run_power_alerts(spark: SparkSession, landing_dir: str, sites: DataFrame, st
                      files_per_batch: int | None = None) -> DataFrame:
     """Process the landed deliveries and return every alert with its latest demand."""
     start_available_now(read_deliveries(spark, landing_dir, files_per_batch), power_alerts_sink(sites, state_dir), checkpoint)
-    return read_or_empty(spark, f"{state_dir}/alerts", ALERTS_SCHEMA).where("ts is not null").drop("day")
+    return read_or_empty(spark, f"{state_dir}/alerts", ALERTS_SCHEMA).where("ts is not null").select(
+        "site_code", "ts", "contracted_kw", "alerted_at", "alert_kw", "final_kw", "confirmed")
