@@ -74,3 +74,9 @@ def test_alignment_matches_whole_texts(spark, files, monkeypatch):
     groups = {r.doc_id: [(g.a, g.b) for g in r.groups] for r in token_alignment.token_groups(docs, *files).collect()}
     assert all(groups[i] == (row[2] if row else []) for i, row in enumerate(expected))
     assert token_alignment.align_tokens(docs.limit(0), *files).count() == 0
+
+
+def test_blocks_are_counted_one_at_a_time(spark, files):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    plan = token_alignment.align_tokens(docs, *files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroup" in plan and "collect_list" not in plan  # no task gathers the pairs of all its blocks
