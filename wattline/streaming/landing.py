@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from wattline.sources import operations as ops
 from wattline.sources import prices as P
 from wattline.sources.tables import MARKET_FILE_LINES, OPERATIONS_LOG, SCHEMAS
-from wattline.streaming.tables import merge_partitions, read_or_empty, start_available_now
+from wattline.streaming.tables import merge_partitions, read_or_empty, start_available_now, write_partitions
 
 VERSION_SCHEMA = T.StructType([T.StructField("file_day", T.DateType()), T.StructField("version", T.IntegerType())])
 PRICE_SCHEMA = T.StructType([
@@ -75,7 +75,7 @@ def operations_sink(state_dir: str):
     """foreachBatch sink keeping the per-hour operating figures current.
 
     Entries land in a ledger de-duplicated by ``entry_id``; the current
-    entry of each touched site-day is recomputed from the ledger, so an
+    entry of each touched day is recomputed from the ledger, so an
     older entry arriving late never replaces a newer one.
     """
     ledger_path, current_path = f"{state_dir}/entries", f"{state_dir}/current"
@@ -84,11 +84,9 @@ def operations_sink(state_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", F.to_date("hour_start"))
         merged = merge_partitions(rows.select(*schema.fieldNames(), "day"), ledger_path,
-                                  ["site_code", "day"], lambda df: df.dropDuplicates(["entry_id"]))
+                                  ["day"], lambda df: df.dropDuplicates(["entry_id"]))
         current = ops.latest_entries(merged.drop("day")).withColumn("day", F.to_date("hour_start"))
-        current = current.checkpoint(eager=True)
-        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("site_code", "day").parquet(current_path))
+        write_partitions(current.checkpoint(eager=True), current_path, "day")
 
     return sink
 

@@ -57,8 +57,8 @@ def merge_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str],
     existing = read_or_empty(spark, path, batch.schema)
     if tombstone_col:
         existing = existing.where(F.col(tombstone_col).isNotNull())
-    touched = batch.select(*partition_cols).unionByName(
-        touched.select(*partition_cols) if touched is not None else batch.select(*partition_cols)).distinct()
+    own = batch.select(*partition_cols)
+    touched = (own if touched is None else own.unionByName(touched.select(*partition_cols))).distinct()
     old = existing.join(touched, list(partition_cols), "left_semi")
     merged = rebuild(old.unionByName(batch))
     if tombstone_col:
