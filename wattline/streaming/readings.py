@@ -24,6 +24,9 @@ from wattline.streaming.tables import merge_partitions, read_or_empty, start_ava
 LATENESS_LIMIT_HOURS = 2
 
 SITE_DAY = ["site_code", "day"]
+#: State tables have one folder a day, not one a site and day: a micro-batch brings
+#: all sites of a few days, and its files would otherwise grow with the number of sites.
+DAY = ["day"]
 
 SLOT_SCHEMA = T.StructType([
     T.StructField("site_code", T.StringType()), T.StructField("day", T.DateType()),
@@ -77,14 +80,14 @@ def site_hourly_energy_sink(state_dir: str):
         try:
             used = rows.where(~F.col("is_late")).select(*SLOT_SCHEMA.fieldNames())
             late = rows.where(F.col("is_late")).select(*LATE_SCHEMA.fieldNames())
-            merge_partitions(used, slots_path, SITE_DAY, latest_slot)
-            merge_partitions(late, late_path, SITE_DAY,
+            merge_partitions(used, slots_path, DAY, latest_slot)
+            merge_partitions(late, late_path, DAY,
                              lambda df: df.dropDuplicates(["site_code", "hour", "reading_id"]))
-            touched = used.select(*SITE_DAY).unionByName(late.select(*SITE_DAY)).distinct()
-            slots = read_or_empty(spark, slots_path, SLOT_SCHEMA).join(touched, SITE_DAY, "left_semi")
-            lates = read_or_empty(spark, late_path, LATE_SCHEMA).join(touched, SITE_DAY, "left_semi")
+            touched = rows.select(*DAY).distinct()
+            slots = read_or_empty(spark, slots_path, SLOT_SCHEMA).join(touched, DAY, "left_semi")
+            lates = read_or_empty(spark, late_path, LATE_SCHEMA).join(touched, DAY, "left_semi")
             hourly = hourly_from_state(slots, lates).checkpoint(eager=True)
-            write_partitions(hourly, hourly_path, *SITE_DAY)
+            write_partitions(hourly, hourly_path, *DAY)
         finally:
             rows.unpersist()
 
