@@ -110,11 +110,16 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
+STATUSES = ("ok", "bad_time", "junk_channel", "no_value")
+
+
 def quality_from_ledger(ledger: DataFrame) -> DataFrame:
     """Rows, repeats and first-arrival status counts per site and arrival day."""
+    # a number, since Spark sorts all rows to aggregate text
+    status = F.array_position(F.array(*[F.lit(s) for s in STATUSES]), F.col("status"))
     per_id = ledger.groupBy("site_code", "day", "reading_id").agg(
-        F.sum("copies").alias("copies"), F.first("status").alias("status"))
-    counts = {s: F.count_if(F.col("status") == s).alias(s) for s in ("ok", "bad_time", "junk_channel", "no_value")}
+        F.sum("copies").alias("copies"), F.first(status).alias("status"))
+    counts = {s: F.count_if(F.col("status") == i).alias(s) for i, s in enumerate(STATUSES, 1)}
     return per_id.groupBy("site_code", "day").agg(
         F.sum("copies").alias("rows"), (F.sum("copies") - F.count("*")).alias("repeats"), *counts.values())
 
@@ -130,14 +135,12 @@ def reading_quality_sink(state_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_time(batch).withColumns({"status": delivery_status(),
                                                       "day": F.to_date("received_at")})
-        rows = (parsed.groupBy("site_code", "day", "reading_id")
-                .agg(F.first("status").alias("status"), F.count("*").alias("copies"))
+        rows = (parsed.groupBy("site_code", "day", "reading_id", "status").agg(F.count("*").alias("copies"))
                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 .select(*LEDGER_SCHEMA.fieldNames()))
-        merged = merge_partitions(rows, ledger_path, SITE_DAY,
-                                  lambda df: df.dropDuplicates(["batch_id", "reading_id"]))
+        merged = merge_partitions(rows, ledger_path, DAY, lambda df: df.distinct())
         quality = quality_from_ledger(merged).checkpoint(eager=True)
-        write_partitions(quality, out_path, *SITE_DAY)
+        write_partitions(quality, out_path, *DAY)
 
     return sink
 
