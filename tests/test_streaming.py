@@ -8,7 +8,7 @@ from support import compare_frames
 from wattline.sources import operations as ops
 from wattline.sources import prices
 from wattline.sources.tables import SCHEMAS
-from wattline.streaming import landing, readings
+from wattline.streaming import alerts, landing, readings
 
 
 def _land(spark, rows, schema, path):
@@ -117,3 +117,21 @@ def test_stream_state_partitions_by_site_and_day(spark, scratch):
     hourly = spark.read.parquet(f"{state}/hourly")
     assert {"site_code", "day"} <= set(hourly.columns)
     assert hourly.where(F.col("site_code") == "s").count() == 1
+
+
+def test_stream_state_files_do_not_grow_with_sites(spark, scratch):
+    land, schema = f"{scratch}/land", SCHEMAS["meter_readings"]
+    t = dt.datetime(2023, 6, 1, 8, 20)
+    rows = [(i, f"site {i}", "02 Production_Electric_Active Power", "01/06/23 08:00", 4.0, t) for i in range(12)]
+    _land(spark, rows, schema, land)
+    assert readings.run_site_hourly_energy(spark, land, f"{scratch}/energy", f"{scratch}/ckpt1").count() == 12
+    assert readings.run_reading_quality(spark, land, f"{scratch}/quality", f"{scratch}/ckpt2").count() == 12
+    sites = spark.createDataFrame([(f"site {i}", 1.0) for i in range(12)], "site_code string, contracted_kw double")
+    assert alerts.run_power_alerts(spark, land, sites, f"{scratch}/alerts", f"{scratch}/ckpt3").count() == 12
+    n, at = len(SCHEMAS["operations_log"].fields), dt.datetime(2023, 6, 1, 10)
+    entries = [(i, f"site {i}", at, *[None] * (n - 4), at) for i in range(12)]
+    _land(spark, entries, SCHEMAS["operations_log"], f"{scratch}/log")
+    assert landing.run_operations_upsert(spark, f"{scratch}/log", f"{scratch}/operations", f"{scratch}/ckpt4").count() == 12
+    for table in ("energy/slots", "energy/hourly", "quality/ledger", "quality/quality", "alerts/deliveries", "alerts/alerts",
+                  "operations/entries", "operations/current"):
+        assert len(spark.read.parquet(f"{scratch}/{table}").inputFiles()) == 1, table

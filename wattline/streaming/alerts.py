@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions import channels as ch
 from wattline.sources.meters import with_parsed_time
-from wattline.streaming.readings import SITE_DAY, SLOT_SCHEMA, read_deliveries
+from wattline.streaming.readings import DAY, SLOT_SCHEMA, read_deliveries
 from wattline.streaming.tables import merge_partitions, read_or_empty, start_available_now, write_partitions
 
 #: Decimals of a kW to which demand is compared, so that the order of a sum doesn't matter.
@@ -55,15 +55,15 @@ def power_alerts_sink(sites: DataFrame, state_dir: str):
         spark = batch.sparkSession
         power = (with_parsed_time(batch).where(F.col("ts").isNotNull() & ch.is_load("channel"))
                  .withColumn("day", F.to_date("ts")).join(limited, "site_code", "left_semi").select(*SLOT_SCHEMA.fieldNames()))
-        known = merge_partitions(power, deliveries_path, SITE_DAY, lambda rows: rows.dropDuplicates(["reading_id"]))
+        known = merge_partitions(power, deliveries_path, DAY, lambda rows: rows.dropDuplicates(["reading_id"]))
         # the merge returns whole days, so each day's demand is complete
-        days = known.select(*SITE_DAY).distinct()
-        alerts = days.join(power_alerts(known, sites), SITE_DAY, "left").checkpoint(eager=True)
+        days = known.select(*DAY).distinct()
+        alerts = days.join(power_alerts(known, sites), DAY, "left").checkpoint(eager=True)
         earlier = read_or_empty(spark, issued_path, ISSUED_SCHEMA).where(F.col("batch_id") < batch_id)
         new = alerts.where("ts is not null").join(earlier.select("site_code", "ts"), ["site_code", "ts"], "left_anti")
         write_partitions(new.select("site_code", "ts", "contracted_kw", "alerted_at", "alert_kw",
                                     F.lit(batch_id).cast("long").alias("batch_id")).checkpoint(eager=True), issued_path, "batch_id")
-        write_partitions(alerts, alerts_path, *SITE_DAY)
+        write_partitions(alerts, alerts_path, *DAY)
 
     return sink
 
