@@ -101,3 +101,9 @@ def test_delivery_copies_combine_before_the_first_shuffle(spark):
     partial = text.rfind("HashAggregate(keys=[site_code")
     assert partial > first_exchange > 0, "copies must be combined map-side, below the first exchange"
     assert "partial_first(value" in text and "partial_max(received_at" in text
+
+
+def test_dispatch_choices_read_plain_columns(spark):
+    df = dispatch.optimize_dispatch_detail(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" in plan and "array_position" not in plan, "weights are looked up again for every choice"
