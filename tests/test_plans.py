@@ -103,6 +103,13 @@ def test_delivery_copies_combine_before_the_first_shuffle(spark):
     assert "partial_first(value" in text and "partial_max(received_at" in text
 
 
+def test_scans_are_not_filtered_by_parsed_times(spark):
+    inputs = models.SubsystemInputs(spark, data_dir("sf0.001"))
+    plan = models.power_factors(inputs.raw, inputs.loads)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "- Filter" in line or ":- Filter" in line]
+    assert filters and not any("try_make_timestamp" in f for f in filters), "a filter parses every time once more"
+
+
 def test_dispatch_choices_read_plain_columns(spark):
     df = dispatch.optimize_dispatch_detail(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
