@@ -114,3 +114,8 @@ def test_dispatch_choices_read_plain_columns(spark):
     df = dispatch.optimize_dispatch_detail(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "transform(" in plan and "array_position" not in plan, "weights are looked up again for every choice"
+
+
+def test_duplicate_report_does_not_multiply_rows(spark):
+    df = meter_quality.duplicate_delivery_report(spark, data_dir("sf0.001"))
+    assert "Expand" not in [n.nodeName() for n in _nodes(df._jdf.queryExecution().executedPlan())]

@@ -234,10 +234,11 @@ def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site and day: stored rows, repeats, corrected and changed slots."""
     raw = (_raw(spark, base_dir).withColumn("ts", parse_reading_time("time_text"))
            .where(F.col("ts").isNotNull()).withColumn("value", ch.nan_to_null("value")))
+    # Whether values differ needs no list of them; a second distinct count would shuffle every row again.
+    value = F.xxhash64(F.coalesce(F.col("value").cast("string"), F.lit("<null>")))
     slot = raw.groupBy("site_code", "channel", "ts").agg(
-        F.count("*").alias("rows"), F.count_distinct("reading_id").alias("ids"),
-        F.count_distinct(F.coalesce(F.col("value").cast("string"), F.lit("<null>"))).alias("values"))
+        F.count("*").alias("rows"), F.count_distinct("reading_id").alias("ids"), (F.min(value) != F.max(value)).alias("differ"))
     return (slot.groupBy("site_code", F.to_date("ts").alias("day")).agg(
         F.sum("rows").alias("rows"), (F.sum("rows") - F.sum("ids")).alias("repeats"),
         F.count_if(F.col("ids") > 1).alias("corrected_slots"),
-        F.count_if((F.col("ids") > 1) & (F.col("values") > 1)).alias("changed_slots")))
+        F.count_if((F.col("ids") > 1) & F.col("differ")).alias("changed_slots")))
