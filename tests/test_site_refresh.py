@@ -13,6 +13,7 @@ from wattline.plans.price_archive import prepare_price_archive
 from wattline.plans.site_hourly import site_hourly_from_tables
 from wattline.plans.weather_hourly import prepare_weather_hourly
 from wattline.sources.tables import METER_READINGS, SCHEMAS, SITES, read_table
+from wattline.streaming import tables as streaming_tables
 from wattline.streaming.tables import write_partitions
 
 
@@ -83,3 +84,21 @@ def test_a_partition_has_one_file(spark, scratch):
     write_partitions(rows.where("part = 2").limit(3), f"{scratch}/t", "part")
     assert len(glob.glob(f"{scratch}/t/part=*/*.parquet")) == 5
     assert spark.read.parquet(f"{scratch}/t").count() == 3200 + 3
+
+
+def test_state_has_one_folder_a_day_whatever_the_number_of_sites(spark, scratch, tables):
+    # made up: four sites with readings on the same two days
+    rows = [(100 * s + d, f"site_{s}", *reading(0, "A", d, 10, 4.0)[2:]) for s in range(4) for d in (1, 2)]
+    site_refresh.apply_deliveries(spark.createDataFrame(rows, SCHEMAS[METER_READINGS]), scratch, *tables)
+    for state in ("slots", "edges"):
+        assert sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/{state}/*=*")) == ["day=2023-05-01", "day=2023-05-02"]
+    assert len(files(scratch)) == 4 * 2
+
+
+def test_small_partitions_are_dealt_to_tasks_by_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streaming_tables, "FILES_A_TASK", 5)
+    rows = spark.range(400).select(F.col("id").alias("x"), (F.col("id") % 40).alias("part"))
+    streaming_tables.write_small_partitions(rows, f"{scratch}/t", 40, "part")
+    written = glob.glob(f"{scratch}/t/part=*/*.parquet")
+    assert len(written) == 40 and len({os.path.basename(p).split("-")[1] for p in written}) > 1
+    assert spark.read.parquet(f"{scratch}/t").count() == 400

@@ -1,8 +1,9 @@
 """Keeping the stored hourly site table current without parsing or filling its history again.
 
-The store holds three tables by site and day: ``slots`` with the current value of
-every load channel and the site's reading times, ``edges`` with each channel's
-first and last value of the day, and ``hourly``, the priced hourly table.  New
+The store holds two tables by day: ``slots`` with the current value of every load
+channel and the sites' reading times, and ``edges`` with each channel's first and
+last value of the day.  The third, ``hourly``, is the priced hourly table by site
+and day, so that days of a site which no delivery reaches stay unwritten.  New
 deliveries are merged into their days.  A value may close or move a gap that
 reaches into other days; the edges tell which, and stand in for the readings of
 all days between that keep their hours.
@@ -23,10 +24,10 @@ from wattline.plans.price_archive import prepare_price_archive
 from wattline.plans.site_hourly import DEFAULT_CUTOFF, SITE_HOURLY_COLUMNS, attach_prices_weather, interval_kwh
 from wattline.plans.weather_hourly import prepare_weather_hourly
 from wattline.session import materialize, scratch_path
-from wattline.sources.meters import latest_slot, wanted_time, with_parsed_time
+from wattline.sources.meters import SLOT, latest_slot, wanted_time, with_parsed_time
 from wattline.sources.tables import METER_READINGS, SITES, read_table
-from wattline.streaming.readings import SITE_DAY, SLOT_SCHEMA
-from wattline.streaming.tables import merge_partitions, read_or_empty, write_partitions
+from wattline.streaming.readings import DAY, SITE_DAY, SLOT_SCHEMA
+from wattline.streaming.tables import merge_partitions, read_or_empty, write_partitions, write_small_partitions
 
 #: Stands for no channel but for the site's reading times.
 TIMES = ""
@@ -39,12 +40,17 @@ HOURLY = "site_code string, day date, ts timestamp_ntz, kwh double, price_mwh do
 
 
 def delivered_slots(raw: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
-    """Deliveries of load channels, and every reading time of their site under the channel :data:`TIMES`."""
-    parsed = with_parsed_time(raw).where(wanted_time(cutoff)).withColumn("day", F.to_date("ts"))
-    times = parsed.groupBy("site_code", "day", "ts").agg(F.min("received_at").alias("received_at")).select(
-        *SITE_DAY, F.lit(TIMES).alias("channel"), "ts", F.lit(None).cast("double").alias("value"), "received_at",
-        F.lit(0).cast("long").alias("reading_id"))
-    return parsed.where(ch.is_load("channel")).select(*SLOT_SCHEMA.fieldNames()).unionByName(times)
+    """Latest deliveries of load channels, and every reading time of their site under the channel :data:`TIMES`."""
+    parsed = with_parsed_time(raw)
+    # Unwanted times are dropped through an aggregate output: a filter on the time itself would parse it again in the scan.
+    wanted = F.max(wanted_time(cutoff)).alias("wanted"), F.max("ts").alias("time")
+    times = parsed.groupBy("site_code", "ts").agg(F.min("received_at").alias("received_at"), *wanted).where("wanted").select(
+        "site_code", F.to_date("time").alias("day"), F.lit(TIMES).alias("channel"), F.col("time").alias("ts"),
+        F.lit(None).cast("double").alias("value"), "received_at", F.lit(0).cast("long").alias("reading_id"))
+    latest = F.max_by(F.struct("value", "received_at", "reading_id"), F.struct("received_at", "reading_id"))
+    loads = parsed.where(ch.is_load("channel")).groupBy(*SLOT).agg(latest.alias("s"), *wanted).where("wanted").select(
+        "site_code", F.to_date("time").alias("day"), "channel", F.col("time").alias("ts"), "s.*")
+    return loads.unionByName(times)
 
 
 def numbered(slots: DataFrame) -> DataFrame:
@@ -121,8 +127,8 @@ def apply_deliveries(raw: DataFrame, store: str, prices: DataFrame, weather: Dat
     """
     spark = raw.sparkSession
     batch = materialize(delivered_slots(raw))
-    merged = merge_partitions(batch, f"{store}/slots", SITE_DAY, latest_slot)
-    write_partitions(materialize(day_edges(merged)), f"{store}/edges", *SITE_DAY)
+    merged = merge_partitions(batch, f"{store}/slots", DAY, latest_slot)
+    write_partitions(materialize(day_edges(merged)), f"{store}/edges", *DAY)
     touched = batch.select(*SITE_DAY, "channel").distinct()
     edges = materialize(read_or_empty(spark, f"{store}/edges", EDGES).join(touched, "site_code", "left_semi"))
     days = materialize(days_to_rebuild(touched, edges))
@@ -132,8 +138,9 @@ def apply_deliveries(raw: DataFrame, store: str, prices: DataFrame, weather: Dat
     rows = attach_prices_weather(hours, prices, weather, sites).join(stored, ["site_code", "ts"], "left")
     changed = F.col("stored").isNull() | (F.abs(F.col("kwh") - F.col("kwh_before")) > SAME_KWH)
     rows = materialize(rows.withColumn("change", F.when(changed, F.when(F.col("stored"), "changed").otherwise("new"))))
-    rewritten = rows.where(F.col("change").isNotNull()).select(*SITE_DAY).distinct()
-    write_partitions(rows.join(rewritten, SITE_DAY, "left_semi").select("day", *SITE_HOURLY_COLUMNS), f"{store}/hourly", *SITE_DAY)
+    rewritten = materialize(rows.where(F.col("change").isNotNull()).select(*SITE_DAY).distinct())
+    write_small_partitions(rows.join(rewritten, SITE_DAY, "left_semi").select("day", *SITE_HOURLY_COLUMNS), f"{store}/hourly",
+                           rewritten.count(), *SITE_DAY)
     return rows.where(F.col("change").isNotNull()).select(
         "site_code", "ts", "change", "kwh_before", F.col("kwh").alias("kwh_after"), "cost_before", F.col("energy_cost").alias("cost_after"))
 

@@ -11,6 +11,7 @@ after a failure or restart leaves the table unchanged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,9 @@ from pyspark.sql import types as T
 
 from wattline.session import checkpoint_dir
 
+#: Small files that one task writes.
+FILES_A_TASK = 250
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The table at ``path``, or an empty frame with ``schema`` if absent."""
@@ -41,6 +45,16 @@ def write_partitions(rows: DataFrame, path: str, *partition_cols: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
+def write_small_partitions(rows: DataFrame, path: str, count: int, *partition_cols: str) -> None:
+    """Overwrite the ``count`` partitions that ``rows`` has, with one file each, and no others.
+
+    For partitions of a few rows: their time goes into opening files, so tasks are
+    dealt by the number of files.  By size, one task would write them all.
+    """
+    (rows.repartition(math.ceil(count / FILES_A_TASK) or 1, *partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
+
+
 def merge_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str],
                      rebuild: Callable[[DataFrame], DataFrame], touched: DataFrame | None = None,
                      tombstone_col: str | None = None) -> DataFrame:
