@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import data_dir
+from wattline.functions.times import READING_TIME_PATTERN
 from wattline.plans import billing, next_day, site_wide
 from wattline.plans.dispatch import DispatchRun
 from wattline.plans.site_hourly import site_hourly_from_tables
 from wattline.sources.exports import parse_exports
+from wattline.sources.tables import METER_READINGS, read_table
 
 READINGS = "reading_id long, site_code string, channel string, time_text string, value double, received_at timestamp_ntz"
 
@@ -99,3 +101,14 @@ def test_optimised_energies_add_up_and_plans_keep_their_limits(spark):
     settled = [r for r in plan if r.setting is not None]
     assert settled and all(r.lower - 1e-9 <= r.setting <= r.upper + 1e-9 for r in settled)
     assert all(math.floor(r.setting) == r.setting for r in settled if r.control != "power_transport_vehicles")
+
+
+def test_restating_months_parses_no_time_to_filter_rows(spark, monkeypatch):
+    monkeypatch.setattr(billing, "materialize", lambda rows: rows)  # shows all steps in one plan
+    raw = read_table(spark, data_dir("odd"), METER_READINGS)
+    ts = F.timestamp_add("HOUR", F.col("id").cast("int"), F.lit(dt.datetime(2023, 5, 1)).cast("timestamp_ntz")).alias("ts")
+    hourly = spark.range(9).select(F.lit("s").alias("site_code"), ts, F.lit(1.0).alias("kwh"),
+                                   F.lit(50.0).alias("price_mwh"), F.lit(0.05).alias("energy_cost"))
+    plan = billing.restate_months(raw, hourly, spark.range(9).select(ts, F.lit(50.0).alias("price1")))._jdf.queryExecution().optimizedPlan()
+    parsing = [line for line in plan.toString().splitlines() if READING_TIME_PATTERN in line]
+    assert parsing and not [line for line in parsing if "Filter" in line]

@@ -13,7 +13,7 @@ from wattline.plans.reports import monthly_cost
 from wattline.plans.site_hourly import DEFAULT_CUTOFF, interval_kwh, site_hourly_from_tables, site_power
 from wattline.plans.weather_hourly import prepare_weather_hourly
 from wattline.session import materialize
-from wattline.sources.meters import reading_times, wanted_time
+from wattline.sources.meters import SLOT, reading_times, wanted_time, with_parsed_time
 from wattline.sources.tables import METER_READINGS, SITES, read_table
 
 CENTS = 2
@@ -85,11 +85,15 @@ def closing_power(raw: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFr
     their last value before it.  So work grows with the readings, not with readings
     times months.
     """
-    parsed = raw.withColumns({"ts": parse_reading_time("time_text"), "known": first_closing()}) \
-        .where(wanted_time(cutoff)).withColumn("month", floor_month("ts"))
-    slots = materialize(parsed.where(ch.is_load("channel")).select(
-        "site_code", "channel", "ts", "month", "known", "received_at", "reading_id", ch.nan_to_null("value").alias("value")))
-    times = materialize(parsed.groupBy("site_code", "ts", "month").agg(F.min("known").alias("known")))
+    parsed = with_parsed_time(raw).withColumn("known", first_closing())
+    # Unwanted times are dropped through an aggregate output: a filter on the time itself would parse it again in the scan.
+    wanted = F.max(wanted_time(cutoff)).alias("wanted"), F.max("ts").alias("time")
+    month = floor_month("time").alias("month")
+    latest = F.max_by(F.struct("received_at", "reading_id", "value"), F.struct("received_at", "reading_id"))
+    slots = materialize(parsed.where(ch.is_load("channel")).groupBy(*SLOT, "known").agg(latest.alias("s"), *wanted).where("wanted")
+                        .select("site_code", "channel", F.col("time").alias("ts"), month, "known", "s.*"))
+    times = materialize(parsed.groupBy("site_code", "ts").agg(F.min("known").alias("known"), *wanted).where("wanted")
+                        .select("site_code", F.col("time").alias("ts"), month, "known"))
     current = F.max_by("value", F.struct("received_at", "reading_id")).alias("value")
 
     closings = F.explode(months(F.col("known"), F.col("month"))).alias("closing")
@@ -117,9 +121,10 @@ def restate_months(raw: DataFrame, hourly: DataFrame, prices: DataFrame, cutoff:
     known_then = closing_power(raw, cutoff).groupBy("site_code", floor_hour("ts").alias("ts")).agg(F.sum(interval_kwh()).alias("kwh"))
     closed = hour_cost(prices, known_then).groupBy("site_code", floor_month("ts").alias("month")).agg(
         F.sum("kwh").alias("closing_kwh"), F.sum("energy_cost").alias("closing_cost"))
-    month = floor_month(parse_reading_time("time_text"))
-    late = raw.groupBy("site_code", month.alias("month")).agg(
-        F.count_distinct(F.when(first_closing() > month, F.col("reading_id"))).alias("late_deliveries"))
+    # The month is an aggregate output: the join would else filter the scan by it and parse every time again.
+    late = raw.withColumn("of", floor_month(parse_reading_time("time_text"))).groupBy("site_code", "of").agg(
+        F.max("of").alias("month"),
+        F.count_distinct(F.when(first_closing() > F.col("of"), F.col("reading_id"))).alias("late_deliveries")).drop("of")
     final = monthly_cost(hourly).select("site_code", "month", F.col("kwh").alias("final_kwh"), F.col("energy_cost").alias("final_cost"))
     rows = (final.join(closed, ["site_code", "month"], "left").join(late, ["site_code", "month"], "left")
             .fillna(0, ["closing_kwh", "closing_cost", "late_deliveries"]))
