@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from wattline.functions import formulas as fm
 from wattline.functions import times as tm
 from wattline.operators import dispatch as D
 from wattline.plans.models import disaggregate
+from wattline.sources.meters import reading_times
 
 
 def _one(spark, expr, rows, schema):
@@ -30,6 +32,27 @@ def test_parse_reading_time_rejects_impossible_and_other_layouts(spark):
     assert _one(spark, tm.parse_reading_time("t"), rows, "t string") == [None] * len(rows)
 
 
+def test_junk_of_digits_is_no_reading_time(spark):
+    rows = [("2147483647",), ("1/1/2147483647 1:1",), ("1/2/3/04 5:06",), ("1/2/23 4:5 6:7",)]
+    assert _one(spark, tm.parse_reading_time("t"), rows, "t string") == [None] * len(rows)
+
+
+def test_each_reading_time_text_is_parsed_once(spark):
+    rows = [("a", t) for t in ("03/06/23 08:00", "3/6/23 8:00", "03/07/23 08:00", "n/a", None) for _ in range(3)]
+    times = reading_times(spark.createDataFrame(rows, "site_code string, time_text string"), "2023-07-01 00:00:00")
+    assert [tuple(r) for r in times.collect()] == [("a", dt.datetime(2023, 6, 3, 8))]
+    plan = times._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    parsing = [line for line in plan if tm.READING_TIME_PATTERN in line]
+    assert parsing and all(re.search(r"Aggregate \[site_code#\d+, time_text#\d+\]", line) for line in parsing)
+
+
+def test_has_measure_agrees_with_taking_the_channel_apart(spark):
+    names = ["01 A_Electric_Active Power", "01 A_Electric_Active Power (kW)", "Active Power", "A_Active Power", "A_B_Active Power x",
+             "A_Active Power_Flow", "A_B_C_Active Power", "A_B_Power Factor", None]
+    wanted = F.coalesce(ch.has_measure("c", "Active Power"), F.lit(False))
+    assert _one(spark, wanted, [(n,) for n in names], "c string") == [True, True] + [False] * 7
+
+
 def test_unpadded_flag(spark):
     rows = [("03/06/23 08:00",), ("3/06/23 08:00",), ("03/06/23 8:00",)]
     assert _one(spark, tm.is_unpadded("t"), rows, "t string") == [False, True, True]
